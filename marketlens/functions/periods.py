@@ -137,7 +137,7 @@ def month_of(col: Column | str) -> Column:
 def parse_month(col: Column | str, pattern: str = MONTH_DASHED) -> Column:
     """Text in ``pattern`` -> first-of-month date, NULL when it does not parse."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.trunc(F.try_to_date(c, F.lit(pattern)), "MM")
+    return F.trunc(F.try_to_date(c, pattern), "MM")
 
 
 def shift_month(col: Column | str, k: int, style: str | None = None) -> Column:
@@ -168,7 +168,7 @@ def strict_date(col: Column | str, pattern: str = DAY_DASHED) -> Column:
     """A real calendar date written exactly in ``pattern``; NULL otherwise."""
     c = F.col(col) if isinstance(col, str) else col
     shape = {DAY_DASHED: r"^\d{4}-\d{2}-\d{2}$", DAY_COMPACT: r"^\d{8}$", MONTH_DASHED: r"^\d{4}-\d{2}$"}[pattern]
-    return F.when(c.rlike(shape), F.try_to_date(c, F.lit(pattern)))
+    return F.when(c.rlike(shape), F.try_to_date(c, pattern))
 
 
 def between_months(col: Column | str, start: dt.date | str, end: dt.date | str | None = None) -> Column:
