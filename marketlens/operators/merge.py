@@ -67,7 +67,7 @@ def upsert(spark: SparkSession, delta: DataFrame, path: str, through: dt.date, k
 
 
 def merge_batches(
-    spark: SparkSession, rows: DataFrame, path: str, days_per_merge: int = 92, until: dt.date | None = None
+    spark: SparkSession, rows: DataFrame, path: str, days_per_merge: int = 366, until: dt.date | None = None
 ) -> dt.date | None:
     """Merge every pending day (after the stored progress, up to ``until``) in day order.
 

@@ -53,13 +53,12 @@ def snapshot_month_over_month(spark: SparkSession, root: str, run: ReportRun = C
     return g.select("project", "dataset", "rows_prev", "rows_now", (F.col("rows_now") - F.col("rows_prev")).alias("change"))
 
 
-def extract_schemas(files: DataFrame) -> DataFrame:
+def extract_schemas(parsed: DataFrame) -> DataFrame:
     """Per (file, column): inferred type, non-empty count and data row count.
 
     Inference runs inside each file's row with higher-order functions over
     its records; no cell is exploded into its own row.
     """
-    parsed = csv_files(files).where(F.col("content") != "")
     data = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(1)))
     data = F.when(F.size("records") > 1, data).otherwise(F.array().cast("array<array<string>>"))
     cols = parsed.select(
@@ -73,7 +72,7 @@ def extract_schemas(files: DataFrame) -> DataFrame:
     )
 
 
-def write_extracts(files: DataFrame, schemas: DataFrame, path: str) -> DataFrame:
+def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str) -> DataFrame:
     """Write one typed Parquet extract per file and return the row counts read back.
 
     Files sharing a column layout are written in one job, each into its own
@@ -84,8 +83,8 @@ def write_extracts(files: DataFrame, schemas: DataFrame, path: str) -> DataFrame
         F.to_json(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "spark_type")))).alias("layout")
     )
     layouts = [r["layout"] for r in sig.select("layout").distinct().orderBy("layout").collect()]
-    parsed = csv_files(files).where(F.col("content") != "").join(sig, "file_id")
-    spark = files.sparkSession
+    parsed = parsed.join(sig, "file_id")
+    spark = parsed.sparkSession
     if not layouts:
         return spark.createDataFrame([], "file_id bigint, rows bigint")
     for n, layout in enumerate(layouts):
@@ -115,13 +114,14 @@ def typed_extracts(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN,
     Returns one row per (file, column).  Raises when an extract read back
     does not hold its file's data rows.
     """
-    files = scan_table(spark, root, "export_files")
-    schemas = extract_schemas(files).cache()
+    parsed = csv_files(scan_table(spark, root, "export_files")).where(F.col("content") != "").persist()
+    schemas = extract_schemas(parsed).persist()
     path = out or job_dir(spark, "typed_extracts")
-    written = write_extracts(files, schemas, path)
+    written = write_extracts(parsed, schemas, path)
     expected = schemas.select("file_id", F.col("rows").alias("want")).distinct()
     check = expected.join(written, "file_id", "left").where(F.coalesce(F.col("rows"), F.lit(0)) != F.col("want"))
     bad = check.limit(1).collect()
     if bad:
         raise RuntimeError(f"extract of file {bad[0]['file_id']} holds {bad[0]['rows']} rows, expected {bad[0]['want']}")
+    parsed.unpersist()
     return schemas.select("path", "column_name", "ordinal", "spark_type", "non_null", "rows")
