@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Column names that may hold dates.
@@ -62,3 +62,67 @@ def coerce(value: Column, spark_type: str) -> Column:
     if spark_type == "boolean":
         return F.lower(v) == "true"
     return v
+
+
+TYPE_ORDER = ("date", "bigint", "double", "boolean", "string")
+
+
+def infer_types(df: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) -> dict[str, str]:
+    """Type per text column from one aggregation over all rows.
+
+    For every column and candidate type a ``bool_and`` says whether all of
+    its non-empty values fit; the driver receives one row of booleans.
+    """
+    aggs = []
+    for c in df.columns:
+        v = F.col(f"`{c}`")
+        nonempty = v.isNotNull() & (v != "")
+        aggs += [
+            F.count_if(nonempty).alias(f"{c}__n"),
+            F.bool_and(~nonempty | parse_day(v).isNotNull()).alias(f"{c}__date"),
+            F.bool_and(~nonempty | (v.rlike(BIGINT) & v.try_cast("bigint").isNotNull())).alias(f"{c}__bigint"),
+            F.bool_and(~nonempty | v.rlike(DOUBLE)).alias(f"{c}__double"),
+            F.bool_and(~nonempty | v.rlike(BOOLEAN)).alias(f"{c}__boolean"),
+        ]
+    if not aggs:
+        return {}
+    row = df.agg(*aggs).first().asDict()
+    out = {}
+    for c in df.columns:
+        if not row[f"{c}__n"]:
+            out[c] = "string"
+        elif c in date_columns and row[f"{c}__date"]:
+            out[c] = "date"
+        else:
+            out[c] = next((t for t in ("bigint", "double", "boolean") if row[f"{c}__{t}"]), "string")
+    return out
+
+
+def normalize_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """One ``select`` casting each text column to its chosen type (NaN -> NULL)."""
+    return df.select(*[coerce(F.col(f"`{c}`"), types.get(c, "string")).alias(c) for c in df.columns])
+
+
+def date_columns_for(rules: dict[str, dict[str, list[str]]], project: str, file_name: str) -> list[str]:
+    """Columns a rule makes dates for this project and file (pattern is a substring)."""
+    return [c for c, projects in rules.items() if any(p in file_name for p in projects.get(project, []))]
+
+
+def coerce_dates(df: DataFrame, rules: dict[str, dict[str, list[str]]], project: str, file_name: str) -> DataFrame:
+    """Turn ruled columns into dates when every non-empty value parses; else leave them.
+
+    ``yyyy-MM-dd`` text and ``yyyyMMdd`` integers both count.  One
+    aggregation decides for all ruled columns at once.
+    """
+    cols = [c for c in date_columns_for(rules, project, file_name) if c in df.columns]
+    if not cols:
+        return df
+    checks = [
+        F.count_if(F.col(f"`{c}`").isNotNull() & parse_day(F.col(f"`{c}`").cast("string")).isNull()).alias(c)
+        for c in cols
+    ]
+    bad = df.agg(*checks).first().asDict()
+    ok = {c for c in cols if bad[c] == 0}
+    return df.select(
+        *[parse_day(F.col(f"`{c}`").cast("string")).alias(c) if c in ok else F.col(f"`{c}`") for c in df.columns]
+    )
