@@ -21,40 +21,62 @@ def split_catalogs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries.where(F.col("catalog") == "template"), entries.where(F.col("catalog") == "current")
 
 
-def presence(template: DataFrame, current: DataFrame, keys: Sequence[str] = ("project", "dataset")) -> DataFrame:
-    """Every key of either catalog with ``in_template`` and ``in_current``."""
-    t = template.select(*keys).distinct().withColumn("in_template", F.lit(True))
-    c = current.select(*keys).distinct().withColumn("in_current", F.lit(True))
-    both = t.join(c, list(keys), "full_outer")
-    return both.select(
-        *keys, F.coalesce("in_template", F.lit(False)).alias("in_template"),
-        F.coalesce("in_current", F.lit(False)).alias("in_current"),
+def tagged(template: DataFrame, current: DataFrame) -> DataFrame:
+    """Both catalogs as one table of ``(project, dataset, catalog)`` rows."""
+    return template.select("project", "dataset", F.lit("template").alias("catalog")).unionByName(
+        current.select("project", "dataset", F.lit("current").alias("catalog"))
     )
 
 
-def reconcile_keys(template: DataFrame, current: DataFrame) -> DataFrame:
-    """Project-level and dataset-level differences (dataset only for shared projects).
+def presence_of(entries: DataFrame) -> DataFrame:
+    """Every (project, dataset) of a combined catalog table with where it is present.
+
+    One aggregation over the combined table; no join between the catalogs.
+    """
+    return entries.groupBy("project", "dataset").agg(
+        F.coalesce(F.bool_or(F.col("catalog") == "template"), F.lit(False)).alias("in_template"),
+        F.coalesce(F.bool_or(F.col("catalog") == "current"), F.lit(False)).alias("in_current"),
+    )
+
+
+def presence(template: DataFrame, current: DataFrame) -> DataFrame:
+    """Every (project, dataset) of either catalog with ``in_template`` and ``in_current``."""
+    return presence_of(tagged(template, current))
+
+
+def _kind(in_template):
+    return F.when(in_template, F.lit("missing")).otherwise(F.lit("extra"))
+
+
+def reconcile_entries(entries: DataFrame) -> DataFrame:
+    """Project-level and dataset-level differences of a combined catalog table.
 
-    Rows: ``(level, kind, project, dataset)`` with kind missing (template
-    only) or extra (current only).  The catalogs match exactly when there are
-    no rows.
+    Rows: ``(level, kind, project, dataset)``, kind missing (template only)
+    or extra (current only); dataset rows only for projects on both sides.
+    The catalogs match exactly when there are no rows.  Project flags are a
+    window over each project's datasets, so the whole comparison is one
+    aggregation and one window.
     """
-    projects = presence(template, current, ["project"])
-    project_rows = projects.where(F.col("in_template") != F.col("in_current")).select(
-        F.lit("project").alias("level"),
-        F.when(F.col("in_template"), F.lit("missing")).otherwise(F.lit("extra")).alias("kind"),
-        "project", F.lit(None).cast("string").alias("dataset"),
+    p = presence_of(entries)
+    w = Window.partitionBy("project")
+    flagged = p.withColumn("p_t", F.bool_or("in_template").over(w)).withColumn("p_c", F.bool_or("in_current").over(w))
+    project_rows = (
+        flagged.where(F.col("p_t") != F.col("p_c"))
+        .select("project", "p_t").distinct()
+        .select(F.lit("project").alias("level"), _kind(F.col("p_t")).alias("kind"), "project",
+                F.lit(None).cast("string").alias("dataset"))
     )
-    shared = projects.where(F.col("in_template") & F.col("in_current")).select("project")
-    datasets = presence(template, current).join(shared, "project", "left_semi")
-    dataset_rows = datasets.where(F.col("in_template") != F.col("in_current")).select(
-        F.lit("dataset").alias("level"),
-        F.when(F.col("in_template"), F.lit("missing")).otherwise(F.lit("extra")).alias("kind"),
-        "project", "dataset",
+    dataset_rows = flagged.where(F.col("p_t") & F.col("p_c") & (F.col("in_template") != F.col("in_current"))).select(
+        F.lit("dataset").alias("level"), _kind(F.col("in_template")).alias("kind"), "project", "dataset"
     )
     return project_rows.unionByName(dataset_rows)
 
 
+def reconcile_keys(template: DataFrame, current: DataFrame) -> DataFrame:
+    """:func:`reconcile_entries` for two separate catalog tables."""
+    return reconcile_entries(tagged(template, current))
+
+
 # Reconciliation differences -> alignment actions.
 ACTIONS = {
     ("project", "missing"): "add_folders",
@@ -64,9 +86,8 @@ ACTIONS = {
 }
 
 
-def suggest_actions(template: DataFrame, current: DataFrame) -> DataFrame:
-    """Folders and files to add or remove so that current matches the template."""
-    diffs = reconcile_keys(template, current)
+def actions_of(diffs: DataFrame) -> DataFrame:
+    """Reconciliation differences as folder and file actions."""
     action = None
     for (level, kind), name in ACTIONS.items():
         cond = (F.col("level") == level) & (F.col("kind") == kind)
@@ -74,6 +95,11 @@ def suggest_actions(template: DataFrame, current: DataFrame) -> DataFrame:
     return diffs.select(action.alias("action"), "project", "dataset")
 
 
+def suggest_actions(template: DataFrame, current: DataFrame) -> DataFrame:
+    """Folders and files to add or remove so that current matches the template."""
+    return actions_of(reconcile_keys(template, current))
+
+
 def change_map(template: DataFrame, current: DataFrame, fields: Sequence[str] = ID_FIELDS) -> DataFrame:
     """Old -> new identifier pairs per workbook file, first occurrence of a pair kept.
 
