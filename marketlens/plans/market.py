@@ -141,6 +141,27 @@ def downloads_growth(spark: SparkSession, root: str, run: ReportRun = CURRENT_RU
     )
 
 
+def market_concentration(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:
+    """Per month and country: competing companies, Herfindahl-Hirschman index and leader share.
+
+    Shares are unrounded fractions of the country's monthly downloads over
+    all company types; the index is the sum of squared percentage shares
+    (0 to 10,000).  Months whose total is NULL or 0 are left out.
+    """
+    totals = (
+        scan_table(spark, root, "app_downloads")
+        .where(F.col("country").isNotNull())
+        .groupBy("month", "country", "company")
+        .agg(F.sum("downloads").alias("tt"))
+        .transform(metrics.share_of_total, "tt", ["month", "country"], alias="share", scale=1.0, digits=None)
+    )
+    return totals.groupBy("month", "country").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.sum(F.col("share") * F.col("share") * 10000).alias("hhi"),
+        F.max("share").alias("top_share"),
+    ).where(F.col("hhi").isNotNull())
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------
 # Written in the shape of the original warehouse queries (a joined grand
 # total, explicit counting of positions) so that it checks the window-based
@@ -234,3 +255,15 @@ SELECT month, company, downloads,
             ELSE downloads / prev - 1 END AS growth
 FROM g
 """
+
+MARKET_CONCENTRATION_SQL = """
+WITH t AS (
+  SELECT month, country, company, SUM(downloads) AS tt FROM app_downloads WHERE country IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT t.*, CASE WHEN SUM(tt) OVER (PARTITION BY month, country) = 0 THEN NULL
+                   ELSE tt / SUM(tt) OVER (PARTITION BY month, country) END AS share
+  FROM t
+)
+SELECT month, country, COUNT(*) AS companies, SUM(share * share * 10000) AS hhi, MAX(share) AS top_share
+FROM s GROUP BY month, country HAVING SUM(share * share * 10000) IS NOT NULL
+"""

@@ -12,6 +12,7 @@ CASES = [
     (market.rank_movers, market.RANK_MOVERS_SQL),
     (market.market_size_by_country, market.MARKET_SIZE_BY_COUNTRY_SQL),
     (market.downloads_growth, market.DOWNLOADS_GROWTH_SQL),
+    (market.market_concentration, market.MARKET_CONCENTRATION_SQL),
 ]
 
 
