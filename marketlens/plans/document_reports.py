@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import naming, periods
 from marketlens.operators import catalog as cat
 from marketlens.operators import documents as doc
+from marketlens.plans.catalog_reports import FIELD_CHANGE_MAP_SQL
 from marketlens.plans.config import CURRENT_RUN, ReportRun
 from marketlens.session import job_dir
 from marketlens.sinks.files import write_table
@@ -201,3 +202,33 @@ def workbook_validation(spark: SparkSession, root: str, run: ReportRun = CURRENT
     path = out or job_dir(spark, "workbook_validation")
     write_table(parsed.where(~ok).select("workbook_id", "project", "path", "xml"), f"{path}/quarantine")
     return out_df
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------
+
+REPORT_LABEL_PARSE_SQL = """
+SELECT workbook_id,
+       CASE WHEN regexp_matches(folder, '^\\[[^\\]]*\\]') THEN regexp_extract(folder, '^\\[([^\\]]*)\\]', 1) END AS project,
+       NULLIF(regexp_extract(folder, '(\\d{4}-\\d{2})', 1), '') AS year_month,
+       CASE WHEN regexp_matches(folder, '^\\[[^\\]]*\\]') THEN regexp_replace(folder, '^\\[[^\\]]*\\]\\s*', '') ELSE folder END AS title
+FROM workbooks
+"""
+
+REPORT_CLASSIFY_SQL = """
+WITH n AS (SELECT workbook_id, regexp_extract(path, '([^/]*)$', 1) AS name FROM workbooks),
+t AS (
+  SELECT workbook_id, name,
+         CASE WHEN contains(lower(name), 'ecommerce') THEN 'ecommerce' WHEN contains(lower(name), 'brands') THEN 'key_brands'
+              WHEN contains(lower(name), 'market share') THEN 'market_share' ELSE 'unknown' END AS report_type
+  FROM n
+)
+SELECT workbook_id, report_type, '[' || report_type || '] ' || regexp_replace(name, '\\.[^.]*$', '') AS label FROM t
+"""
+
+REBIND_DRY_RUN_SQL = """
+WITH rules AS ({change_map})
+SELECT w.workbook_id, r.ord, r.old, r.new,
+       CASE WHEN length(r.old) > 0 THEN CAST((length(w.xml) - length(replace(w.xml, r.old, ''))) // length(r.old) AS BIGINT) ELSE 0 END AS old_hits,
+       CASE WHEN length(r.new) > 0 THEN CAST((length(w.xml) - length(replace(w.xml, r.new, ''))) // length(r.new) AS BIGINT) ELSE 0 END AS new_hits
+FROM workbooks w JOIN rules r ON r.twb_file = w.path
+""".format(change_map=FIELD_CHANGE_MAP_SQL)

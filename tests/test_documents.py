@@ -240,3 +240,30 @@ def test_rebind_against_str_replace(spark, root):
         want_rebind.append((wb["workbook_id"], wb["path"], hits, text))
     assert sorted(spark_rows(dr.workbook_rebind(spark, root))) == sorted(want_rebind)
     assert sorted(spark_rows(dr.rebind_dry_run(spark, root))) == sorted(want_dry)
+
+
+def test_label_classify_and_dry_run_match_sql(spark, root):
+    from tests.helpers import assert_same_rows, duck_connection
+
+    duck = duck_connection(root)
+    assert_same_rows(dr.report_label_parse(spark, root), duck, dr.REPORT_LABEL_PARSE_SQL)
+    assert_same_rows(dr.report_classify(spark, root), duck, dr.REPORT_CLASSIFY_SQL)
+    assert_same_rows(dr.rebind_dry_run(spark, root), duck, dr.REBIND_DRY_RUN_SQL)
+
+
+def test_refresh_counters(spark, root):
+    wbs = _workbooks(root)
+    project_of = {w["workbook_id"]: w["project"] for w in wbs}
+    entries = pq.read_table(os.path.join(root, "catalog_entries.parquet")).to_pylist()
+    projects = {w["project"] for w in wbs} | {e["project"] for e in entries if e["catalog"] == "current"}
+    want = {p: [0, 0, 0] for p in projects}
+    for r in expected_filters(wbs):
+        want[project_of[r[0]]][0] += 1
+    for r in expected_axes(wbs):
+        if r[5]:
+            want[project_of[r[0]]][1] += 1
+    for e in entries:
+        if e["catalog"] == "current":
+            want[e["project"]][2] += 1
+    got = {r.project: [r.filters_updated, r.axes_changed, r.catalog_entries] for r in dr.refresh_counters(spark, root).collect()}
+    assert got == want
