@@ -115,16 +115,20 @@ def month_filter_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_R
     """Month filters before and after rolling to the latest report months; writes rolled documents."""
     ctx = periods.report_context(run.stamp)
     months = [periods.ym(m) for m in ctx.last_months]
-    changes = doc.roll_filters(_parsed(spark, root), months)
-    _write_rolled(spark, root, changes, None, out or job_dir(spark, "month_filter_roll"))
+    path = out or job_dir(spark, "month_filter_roll")
+    write_table(doc.roll_filters(_parsed(spark, root), months), f"{path}/changes")
+    changes = spark.read.parquet(f"{path}/changes")
+    _write_rolled(spark, root, changes, None, path)
     return changes
 
 
 def axis_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
     """Monthly column axes before and after moving the origin; writes rolled documents."""
     ctx = periods.report_context(run.stamp)
-    changes = doc.roll_axes(_parsed(spark, root), ctx.axis_origin_text)
-    _write_rolled(spark, root, None, changes, out or job_dir(spark, "axis_roll"))
+    path = out or job_dir(spark, "axis_roll")
+    write_table(doc.roll_axes(_parsed(spark, root), ctx.axis_origin_text), f"{path}/changes")
+    changes = spark.read.parquet(f"{path}/changes")
+    _write_rolled(spark, root, None, changes, path)
     return changes
 
 
@@ -174,8 +178,9 @@ def _rules(spark: SparkSession, root: str) -> DataFrame:
 def workbook_rebind(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
     """Each workbook's text with its replacement rules applied in order; writes changed documents."""
     docs = scan_table(spark, root, "workbooks").join(_rules(spark, root), F.col("path") == F.col("twb_file"))
-    rebound = doc.replace_all(docs).select("workbook_id", "path", "hits", "xml")
     path = out or job_dir(spark, "workbook_rebind")
+    write_table(doc.replace_all(docs).select("workbook_id", "path", "hits", "xml"), f"{path}/results")
+    rebound = spark.read.parquet(f"{path}/results")
     write_table(rebound.where(F.col("hits") > 0), f"{path}/documents")
     return rebound
 
@@ -189,7 +194,7 @@ def rebind_dry_run(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN)
 def workbook_validation(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
     """Per workbook: well-formedness, source and sheet counts, label checks; quarantines bad documents."""
     workbooks = scan_table(spark, root, "workbooks")
-    parsed = doc.parse_workbooks(workbooks, keep=("workbook_id", "project", "folder", "path", "xml"))
+    parsed = doc.parse_workbooks(workbooks, keep=("workbook_id", "project", "folder"))
     project, year_month, _ = naming.parse_report_label(F.col("folder"))
     ok = F.col("well_formed")
     out_df = parsed.select(
@@ -200,8 +205,11 @@ def workbook_validation(spark: SparkSession, root: str, run: ReportRun = CURRENT
         F.coalesce(project == F.col("project"), F.lit(False)).alias("project_match"),
     )
     path = out or job_dir(spark, "workbook_validation")
-    write_table(parsed.where(~ok).select("workbook_id", "project", "path", "xml"), f"{path}/quarantine")
-    return out_df
+    write_table(out_df, f"{path}/checks")
+    checks = spark.read.parquet(f"{path}/checks")
+    bad = checks.where(~F.col("well_formed")).select("workbook_id")
+    write_table(workbooks.join(bad, "workbook_id", "left_semi").select("workbook_id", "project", "path", "xml"), f"{path}/quarantine")
+    return checks
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------

@@ -16,7 +16,7 @@ from marketlens.operators import metrics
 from marketlens.operators import payloads as pl
 from marketlens.plans.config import CURRENT_RUN, ReportRun
 from marketlens.session import job_dir
-from marketlens.sinks.files import export_csv, write_table
+from marketlens.sinks.files import export_csv, read_export, write_table
 from marketlens.sources.tables import scan_table
 
 COMPANY_TRAFFIC_HEADERS = {
@@ -46,9 +46,9 @@ def land_payloads(visits: DataFrame, audience: DataFrame, path: str, mode: str =
     is not ok; ``failed_fetches`` the fetches with a non-200 status, an error
     text or an error body.  The default mode replaces the landing.
     """
-    entries = pl.land_all(visits, audience)
-    entries.write.mode(mode).partitionBy("endpoint").parquet(f"{path}/entries")
-    entries.where(F.col("status") != "ok").write.mode(mode).parquet(f"{path}/quarantine")
+    pl.land_all(visits, audience).write.mode(mode).partitionBy("endpoint").parquet(f"{path}/entries")
+    landed = visits.sparkSession.read.parquet(f"{path}/entries")
+    landed.where(F.col("status") != "ok").write.mode(mode).parquet(f"{path}/quarantine")
     failed = pl.outcomes_all(visits, audience).where((F.col("outcome") != "ok") | F.col("error").isNotNull())
     failed.write.mode(mode).parquet(f"{path}/failed_fetches")
     return path
@@ -162,8 +162,8 @@ def company_traffic(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN
     """Company visit rollup of the recent window, exported as a stamped CSV."""
     report = company_traffic_of(scan_table(spark, root, "visit_payloads"), scan_table(spark, root, "brand_domains"), run.recent)
     base = out or job_dir(spark, "company_traffic")
-    export_csv(report, base, "key_brands", "yyyymm_company_traffic", run.stamp, COMPANY_TRAFFIC_HEADERS)
-    return report
+    path = export_csv(report, base, "key_brands", "yyyymm_company_traffic", run.stamp, COMPANY_TRAFFIC_HEADERS)
+    return read_export(spark, path, report.schema)
 
 
 def _latest_valid(entries: DataFrame) -> DataFrame:
@@ -209,8 +209,8 @@ def audience_and_visits(spark: SparkSession, root: str, run: ReportRun = CURRENT
     visits, audience = _payloads(spark, root)
     report = audience_and_visits_of(visits, audience, scan_table(spark, root, "brand_domains"), run.recent)
     base = out or job_dir(spark, "audience_and_visits")
-    export_csv(report, base, "key_brands", "yyyymm_audience_and_visits", run.stamp, AUDIENCE_AND_VISITS_HEADERS)
-    return report
+    path = export_csv(report, base, "key_brands", "yyyymm_audience_and_visits", run.stamp, AUDIENCE_AND_VISITS_HEADERS)
+    return read_export(spark, path, report.schema)
 
 
 def domain_audience_of(audience: DataFrame, companies: DataFrame) -> DataFrame:
@@ -227,8 +227,8 @@ def domain_audience(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN
     """Audience per listed domain and date, exported as a stamped CSV."""
     report = domain_audience_of(scan_table(spark, root, "audience_payloads"), scan_table(spark, root, "brand_domains"))
     base = out or job_dir(spark, "domain_audience")
-    export_csv(report, base, "key_brands", "yyyymm_domain_audience", run.stamp)
-    return report
+    path = export_csv(report, base, "key_brands", "yyyymm_domain_audience", run.stamp)
+    return read_export(spark, path, report.schema)
 
 
 def land_fetches(fetched: DataFrame, path: str) -> DataFrame:

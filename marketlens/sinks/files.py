@@ -52,6 +52,16 @@ def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None
     return path
 
 
+def read_export(spark, path: str, schema: T.StructType) -> DataFrame:
+    """A written CSV export read back with the report's own types.
+
+    Columns are matched by position, so display headers do not matter; the
+    result is what a reader of the file gets.
+    """
+    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("emptyValue",)}
+    return spark.read.schema(schema).options(**opts).option("enforceSchema", "true").csv(path)
+
+
 def export_csv(
     df: DataFrame, root: str, project: str, pattern: str, stamp: str,
     headers: Mapping[str, str] | None = None, single_file: bool = False,
