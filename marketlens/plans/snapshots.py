@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +73,13 @@ def extract_schemas(parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str) -> DataFrame:
+def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, parallel: int = 8) -> DataFrame:
     """Write one typed Parquet extract per file and return the row counts read back.
 
     Files sharing a column layout are written in one job, each into its own
-    ``file_id=`` directory under ``layout=<n>``.  Only the layouts (names and
-    types) reach the driver, bounded by the number of distinct dataset shapes.
+    ``file_id=`` directory under ``layout=<n>``; up to ``parallel`` layouts
+    are written at once.  Only the layouts (names and types) reach the
+    driver, bounded by the number of distinct dataset shapes.
     """
     sig = schemas.groupBy("file_id").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "spark_type")))).alias("layout")
@@ -87,7 +89,7 @@ def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str) -> DataFram
     spark = parsed.sparkSession
     if not layouts:
         return spark.createDataFrame([], "file_id bigint, rows bigint")
-    for n, layout in enumerate(layouts):
+    def write(n: int, layout: str) -> None:
         cols = json.loads(layout)
         rows = parsed.where(F.col("layout") == layout).where(F.size("records") > 1)
         recs = rows.select("file_id", F.explode(F.slice("records", 2, F.size("records") - 1)).alias("r"))
@@ -101,6 +103,9 @@ def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str) -> DataFram
             ],
         )
         typed.write.mode("overwrite").partitionBy("file_id").parquet(f"{path}/layout={n}")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, range(len(layouts)), layouts))
     counts = None
     for n in range(len(layouts)):
         c = spark.read.parquet(f"{path}/layout={n}").groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
