@@ -55,7 +55,8 @@ def scan_shard_files(spark: SparkSession, pattern: str, start: str, end: str, fm
     ``prefix_YYYYMMDD`` files behaves like a wildcard table.
     """
     df = spark.read.format(fmt).load(pattern)
-    suffix = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{8})[^/]*$", 1)
+    # the shard's yyyyMMdd suffix ends the table's file name or its folder name
+    suffix = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{8})(?:\.[A-Za-z0-9.]+)?(?:/[^/]*)?$", 1)
     return df.withColumn("_shard", suffix).where(F.col("_shard").between(start, end))
 
 

@@ -78,3 +78,20 @@ def test_workbook_folders(spark, scratch):
     open(os.path.join(bad, "b.twb"), "w").write("<workbook/>")
     rows = files.scan_workbooks(spark, scratch).collect()
     assert [(r.project, r.folder, r.xml) for r in rows] == [("p1", "[p1] Monthly, 2025-10", "<workbook/>")]
+
+
+def test_shard_files_are_pruned_by_suffix(spark, scratch):
+    from marketlens.sources.tables import scan_shard_files
+
+    for day in ("20251030", "20251101", "20251102"):
+        spark.createDataFrame([(day, 1)], "d string, n int").write.parquet(f"{scratch}/ratings_{day}")
+    got = scan_shard_files(spark, f"{scratch}/ratings_*", "20251001", "20251101")
+    assert sorted(r.d for r in got.collect()) == ["20251030", "20251101"]
+
+
+def test_query_parameters_are_bound(spark):
+    from marketlens.sources.tables import run_query
+
+    spark.createDataFrame([("2025-01",), ("2025-03",)], "month string").createOrReplaceTempView("months_for_test")
+    got = run_query(spark, "SELECT month FROM months_for_test WHERE month >= :start", {"start": "2025-02"}).collect()
+    assert [r.month for r in got] == ["2025-03"]
