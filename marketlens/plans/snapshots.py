@@ -73,6 +73,17 @@ def extract_schemas(parsed: DataFrame) -> DataFrame:
     )
 
 
+def extract_column_names(header: list[str]) -> list[str]:
+    """Header names usable as Parquet columns: empty names and repeats get their position."""
+    seen: set[str] = set()
+    out = []
+    for i, name in enumerate(header, start=1):
+        clean = name if name and name.lower() not in seen and name.lower() != "file_id" else f"{name or 'column'}_{i}"
+        seen.add(clean.lower())
+        out.append(clean)
+    return out
+
+
 def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, parallel: int = 8) -> DataFrame:
     """Write one typed Parquet extract per file and return the row counts read back.
 
@@ -91,15 +102,14 @@ def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, parallel: i
         return spark.createDataFrame([], "file_id bigint, rows bigint")
     def write(n: int, layout: str) -> None:
         cols = json.loads(layout)
+        names = extract_column_names([c["column_name"] for c in cols])
         rows = parsed.where(F.col("layout") == layout).where(F.size("records") > 1)
         recs = rows.select("file_id", F.explode(F.slice("records", 2, F.size("records") - 1)).alias("r"))
         typed = recs.select(
             "file_id",
             *[
-                coercion.coerce(F.coalesce(F.get(F.col("r"), c["ordinal"] - 1), F.lit("")), c["spark_type"]).alias(
-                    c["column_name"]
-                )
-                for c in cols
+                coercion.coerce(F.coalesce(F.get(F.col("r"), c["ordinal"] - 1), F.lit("")), c["spark_type"]).alias(name)
+                for c, name in zip(cols, names)
             ],
         )
         typed.write.mode("overwrite").partitionBy("file_id").parquet(f"{path}/layout={n}")

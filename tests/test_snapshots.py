@@ -101,3 +101,24 @@ def test_typed_extracts(spark, root, scratch):
     assert sorted(got) == sorted(want)
     layouts = [d for d in os.listdir(scratch) if d.startswith("layout=")]
     assert layouts
+
+
+def test_extract_column_names_are_unique():
+    assert snapshots.extract_column_names(["a", "", "A", "b", "file_id"]) == ["a", "column_2", "A_3", "b", "file_id_5"]
+
+
+def test_extract_of_awkward_header(spark, scratch):
+    # made-up file for the test: a repeated and an empty header name
+    files = spark.createDataFrame(
+        [(1, "p", "/exports/p/202512/202512_x.csv", "a,a,,date\n1,2,3,2025-01-01\n,5,6,20250102\n")],
+        "file_id bigint, project string, path string, content string",
+    )
+    from marketlens.operators.csv_text import csv_records
+    from pyspark.sql import functions as F
+
+    parsed = files.withColumn("records", csv_records("content")).where(F.col("content") != "")
+    schemas = snapshots.extract_schemas(parsed)
+    written = snapshots.write_extracts(parsed, schemas, f"{scratch}/x").collect()
+    assert [(r.file_id, r.rows) for r in written] == [(1, 2)]
+    back = spark.read.parquet(f"{scratch}/x/layout=0")
+    assert dict(back.dtypes)["date"] == "date" and dict(back.dtypes)["a"] == "bigint"
