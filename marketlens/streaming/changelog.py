@@ -1,18 +1,28 @@
-"""An exactly-once changelog sink for streaming aggregates.
+"""Exactly-once sinks for streaming jobs.
 
-Each micro-batch's updated rows are written to ``<path>/batch_id=<n>``,
+``changelog_writer`` writes each micro-batch to ``<path>/batch_id=<n>``,
 replacing that folder, so a batch replayed after a failure rewrites the
-same rows instead of appending them twice.  The current table is the latest
-row per key over all batches.
+same rows instead of appending them twice; it suits immutable facts.
+
+``upsert_writer`` keeps a table of current values: each micro-batch's
+updated aggregates (absolute values, not deltas) replace their keys, and
+only the partitions they touch are rewritten.  Replaying a batch writes the
+same values again, so it is idempotent too, and the table stays as large as
+the number of keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -21,6 +31,28 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def upsert_writer(path: str, key: Sequence[str], partition: str) -> Callable[[DataFrame, int], None]:
+    """Replace the batch's keys in the table at ``path`` (partitioned by ``partition``)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        shared_dir(spark)
+        try:
+            table = spark.read.parquet(path)
+        except AnalysisException:
+            table = None
+        merged = batch
+        if table is not None:
+            parts = batch.select(partition).distinct()
+            keys = batch.select(*[F.col(k).alias(f"__{k}") for k in key])
+            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+            kept = table.join(parts, partition, "left_semi").join(keys, same, "left_anti").select(*batch.columns)
+            merged = kept.unionByName(batch).checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+    return write
+
+
 def latest(spark: SparkSession, path: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Latest published row per key."""
     log = spark.read.parquet(path)

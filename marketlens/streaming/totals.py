@@ -3,8 +3,8 @@
 Both streams aggregate without a watermark: a late row, however late,
 updates its own key.  State is keyed by (month, company) or (date, brand,
 store), which grows with the calendar and the company list, not with the
-rows.  Updated totals are published every micro-batch through the
-changelog sink, and progress lives in the checkpoint.
+rows.  Updated totals are upserted into a month-partitioned table
+every micro-batch, and progress lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ def downloads_totals(stream: DataFrame) -> DataFrame:
     )
 
 
+DOWNLOAD_KEY = ("month", "company")
+RATING_KEY = ("date", "brand", "store")
+
+
 def rating_totals(stream: DataFrame) -> DataFrame:
     """Daily sums of the five star counts and input rows per brand and store."""
     return stream.groupBy("date", "brand", "store").agg(
@@ -42,24 +46,26 @@ def read_arrivals(spark: SparkSession, source: str, schema: T.StructType, files_
     )
 
 
-def publish_totals(totals: DataFrame, out: str, checkpoint: str, name: str):
-    """Publish updated rows each micro-batch; returns the finished query."""
+def publish_totals(totals: DataFrame, out: str, checkpoint: str, name: str, key, partition: str):
+    """Upsert updated totals into the table at ``out`` each micro-batch; returns the finished query."""
     builder = (
         totals.writeStream.outputMode("update")
         .queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog.changelog_writer(out))
+        .foreachBatch(changelog.upsert_writer(out, key, partition))
     )
     return changelog.run_to_end(builder)
 
 
 def downloads_stream_totals_of(spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_batch: int = 8) -> DataFrame:
     stream = read_arrivals(spark, source, schema, files_per_batch)
-    publish_totals(downloads_totals(stream), f"{base}/totals", f"{base}/checkpoint", "downloads_stream_totals")
-    return changelog.latest(spark, f"{base}/totals", ["month", "company"], ["downloads", "rows"])
+    publish_totals(downloads_totals(stream), f"{base}/totals", f"{base}/checkpoint", "downloads_stream_totals",
+                   DOWNLOAD_KEY, "month")
+    return spark.read.parquet(f"{base}/totals").select("month", "company", "downloads", "rows")
 
 
 def ratings_shard_stream_of(spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
     stream = read_arrivals(spark, source, schema, files_per_batch)
-    publish_totals(rating_totals(stream), f"{base}/totals", f"{base}/checkpoint", "ratings_shard_stream")
-    return changelog.latest(spark, f"{base}/totals", ["date", "brand", "store"], [*STAR_COLUMNS, "rows"])
+    totals = rating_totals(stream).withColumn("month", F.trunc("date", "MM"))
+    publish_totals(totals, f"{base}/totals", f"{base}/checkpoint", "ratings_shard_stream", RATING_KEY, "month")
+    return spark.read.parquet(f"{base}/totals").select("date", "brand", "store", *STAR_COLUMNS, "rows")
