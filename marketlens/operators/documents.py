@@ -265,7 +265,9 @@ def _apply_changes(xml: str, filters, axes) -> str:
             continue
         rule = style.findall("style-rule")[ch["rule_pos"]]
         rule.find("encoding").set("major-origin", ch["new_origin"])
-    return ET.tostring(root, encoding="unicode")
+    body = ET.tostring(root, encoding="unicode")
+    head = xml[: xml.index("?>") + 2] if xml.lstrip().startswith("<?xml") else ""
+    return f"{head}\n{body}" if head else body
 
 
 def rewrite_documents(docs: DataFrame) -> DataFrame:

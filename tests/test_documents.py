@@ -267,3 +267,21 @@ def test_refresh_counters(spark, root):
             want[e["project"]][2] += 1
     got = {r.project: [r.filters_updated, r.axes_changed, r.catalog_entries] for r in dr.refresh_counters(spark, root).collect()}
     assert got == want
+
+
+def test_rolled_documents_keep_declaration_and_other_content(spark, scratch):
+    from marketlens.operators import documents as docops
+
+    xml = ("<?xml version='1.0' encoding='utf-8' ?>\n<workbook><worksheets><worksheet name='s'><table><view>"
+           "<filter class='categorical'><groupfilter function='member' level='[none:month:nk]' member='\"2024-01\"'/>"
+           "</filter></view></table></worksheet></worksheets><extra a='1'>text</extra></workbook>")
+    df = spark.createDataFrame(
+        [(1, xml, [("s", 0, ['"2025-11"'])], None)],
+        "workbook_id bigint, xml string, filters array<struct<worksheet:string,filter_pos:int,new_members:array<string>>>, "
+        "axes array<struct<worksheet:string,rule_pos:int,new_origin:string>>",
+    )
+    out = docops.rewrite_documents(df).collect()[0].xml
+    assert out.startswith("<?xml version='1.0' encoding='utf-8' ?>")
+    tree = ET.fromstring(out.split("?>", 1)[1])
+    assert [g.get("member") for g in tree.iter("groupfilter")] == ['"2025-11"']
+    assert tree.find("extra").text == "text"
