@@ -64,9 +64,6 @@ def coerce(value: Column, spark_type: str) -> Column:
     return v
 
 
-TYPE_ORDER = ("date", "bigint", "double", "boolean", "string")
-
-
 def infer_types(df: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) -> dict[str, str]:
     """Type per text column from one aggregation over all rows.
 

@@ -140,13 +140,6 @@ def unpivot_counts(df: DataFrame, ids: Sequence[str], values: Sequence[str], nam
     return df.unpivot(list(ids), list(values), name, value)
 
 
-def star_average(counts: Sequence[Column]) -> tuple[Column, Column]:
-    """(ratings, weighted star sum) over five count columns, NULLs ignored."""
-    total = sum((F.coalesce(c, F.lit(0)) for c in counts), F.lit(0))
-    weighted = sum((F.coalesce(c, F.lit(0)) * (i + 1) for i, c in enumerate(counts)), F.lit(0))
-    return total, weighted
-
-
 def order_report(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Final ordering just before a sink."""
     return df.orderBy(*_cols(keys))

@@ -58,7 +58,7 @@ def expected_sources(workbooks: DataFrame, jobs: DataFrame) -> DataFrame:
     the stamp checked on the joined rows.
     """
     labels = report_labels(workbooks)
-    month = F.try_to_date(F.col("year_month"), "yyyy-MM")
+    month = periods.parse_month(F.col("year_month"))
     labels = labels.where(F.col("project").isNotNull() & month.isNotNull()).select(
         "workbook_id", "project", F.date_format(F.add_months(month, 1), "yyyyMM").alias("stamp")
     )

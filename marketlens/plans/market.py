@@ -37,7 +37,7 @@ def market_share(
         .transform(metrics.filter_segment, company_type=list(types))
         .where(F.col("country").isNotNull())
     )
-    totals = rows.groupBy(*by, "company").agg(F.sum("downloads").alias("tt"))
+    totals = metrics.sum_by(rows, [*by, "company"], "downloads", "tt")
     out = totals.transform(metrics.share_of_total, "tt", list(by)).transform(metrics.rank_within, "tt", list(by))
     if focus is not None:
         out = out.where(F.col("company") == focus)

@@ -168,8 +168,7 @@ def company_traffic(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN
 
 def _latest_valid(entries: DataFrame) -> DataFrame:
     """Per (domain, date): the last valid entry of the latest fetch holding one."""
-    order = F.struct("fetched_at", "fetch_id", "pos")
-    return entries.groupBy("domain", "date").agg(F.max_by("value", order).alias("value"))
+    return metrics.keep_last(entries, ["domain", "date"], ["fetched_at", "fetch_id", "pos"], ["value"])
 
 
 def audience_and_visits_of(
@@ -242,9 +241,8 @@ def land_fetches(fetched: DataFrame, path: str) -> DataFrame:
     return fetched.sparkSession.read.parquet(path)
 
 
-def api_payload_fetch_of(companies: DataFrame, fetch: pl.Fetch, start: str, end: str, path: str, concurrency: int = 8) -> DataFrame:
-    """One request per listed domain and endpoint, landed once at ``path``."""
-    requests = pl.request_keys(companies, start, end)
+def api_payload_fetch_of(requests: DataFrame, fetch: pl.Fetch, path: str, concurrency: int = 8) -> DataFrame:
+    """Send every request (see :func:`marketlens.operators.payloads.request_keys`) once and land the responses at ``path``."""
     return land_fetches(pl.fetch_payloads(requests, fetch, concurrency), path)
 
 

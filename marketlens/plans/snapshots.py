@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import naming
 from marketlens.operators import coercion
 from marketlens.operators.csv_text import csv_records, csv_shape
 from marketlens.plans.config import CURRENT_RUN, ReportRun

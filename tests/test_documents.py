@@ -1,6 +1,5 @@
 """Workbook reports against brute-force readings of the documents with ElementTree."""
 
-import math
 import os
 import re
 import xml.etree.ElementTree as ET
