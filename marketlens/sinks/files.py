@@ -71,6 +71,26 @@ def export_csv(
     return write_csv(df, path, headers, single_file)
 
 
+def export_extract(df: DataFrame, path: str) -> int:
+    """Write a typed extract as Parquet (NaN stored as NULL) and check it by reading back.
+
+    Returns the row count; raises when the extract read back holds a
+    different number of rows than the frame written.
+    """
+    cols = [
+        F.when(~F.isnan(F.col(f"`{f.name}`")), F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    out = df.select(*cols)
+    out.write.mode("overwrite").parquet(path)
+    written = df.sparkSession.read.parquet(path).count()
+    expected = df.count()
+    if written != expected:
+        raise RuntimeError(f"extract at {path} holds {written} rows, expected {expected}")
+    return written
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Parquet table replacing what was at ``path``."""
     w = df.write.mode("overwrite")

@@ -95,3 +95,15 @@ def test_query_parameters_are_bound(spark):
     spark.createDataFrame([("2025-01",), ("2025-03",)], "month string").createOrReplaceTempView("months_for_test")
     got = run_query(spark, "SELECT month FROM months_for_test WHERE month >= :start", {"start": "2025-02"}).collect()
     assert [r.month for r in got] == ["2025-03"]
+
+
+def test_extract_from_csv_stores_nan_as_null(spark, scratch):
+    from marketlens.sinks.files import export_extract
+
+    df = spark.createDataFrame([("a", 1.5), ("b", float("nan")), ("c", None)], "k string, v double")
+    path = export_csv(df, scratch, "p", "yyyymm_values", "202512")
+    typed = files.scan_csv(spark, path)
+    assert dict(typed.dtypes)["v"] == "string"
+    assert export_extract(df, f"{scratch}/extract") == 3
+    back = {r.k: r.v for r in spark.read.parquet(f"{scratch}/extract").collect()}
+    assert back == {"a": 1.5, "b": None, "c": None}
