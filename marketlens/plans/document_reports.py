@@ -90,6 +90,19 @@ def identifier_resolution(spark: SparkSession, root: str, run: ReportRun = CURRE
     return r.select("workbook_id", "pos", "caption", "federated_name", "textscan_name", "object_id")
 
 
+def extract_catalog(workbooks: DataFrame, jobs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Expected sources with resolved ids, upserted newest-wins into ``stored``.
+
+    Candidates of one (project, dataset) are compared with the stored row;
+    among them the last by (path, position) is taken.
+    """
+    found = resolved_sources(workbooks, jobs).join(workbooks.select("workbook_id", "path"), "workbook_id")
+    newest = found.groupBy("project", "dataset").agg(
+        F.max_by(F.struct(*cat.ID_FIELDS), F.struct("path", "pos")).alias("v")
+    ).select("project", "dataset", "v.*")
+    return cat.upsert_newest(stored, newest)
+
+
 def workbook_catalog_extraction(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
     """Extract expected sources with resolved ids and upsert them into the stored catalog.
 
@@ -97,15 +110,8 @@ def workbook_catalog_extraction(spark: SparkSession, root: str, run: ReportRun =
     among accepted ones the last by (path, position) wins.  The merged
     catalog replaces the stored one.
     """
-    workbooks = scan_table(spark, root, "workbooks")
-    found = resolved_sources(workbooks, scan_table(spark, root, "report_jobs")).join(
-        workbooks.select("workbook_id", "path"), "workbook_id"
-    )
-    newest = found.groupBy("project", "dataset").agg(
-        F.max_by(F.struct(*cat.ID_FIELDS), F.struct("path", "pos")).alias("v")
-    ).select("project", "dataset", "v.*")
     stored, _ = cat.split_catalogs(scan_table(spark, root, "catalog_entries"))
-    merged = cat.upsert_newest(stored, newest)
+    merged = extract_catalog(scan_table(spark, root, "workbooks"), scan_table(spark, root, "report_jobs"), stored)
     path = out or job_dir(spark, "workbook_catalog_extraction")
     write_table(merged, f"{path}/catalog")
     return spark.read.parquet(f"{path}/catalog")
@@ -118,7 +124,7 @@ def month_filter_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_R
     path = out or job_dir(spark, "month_filter_roll")
     write_table(doc.roll_filters(_parsed(spark, root), months), f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
-    _write_rolled(spark, root, changes, None, path)
+    write_rolled(scan_table(spark, root, "workbooks"), changes, None, path)
     return changes
 
 
@@ -128,27 +134,31 @@ def axis_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out:
     path = out or job_dir(spark, "axis_roll")
     write_table(doc.roll_axes(_parsed(spark, root), ctx.axis_origin_text), f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
-    _write_rolled(spark, root, None, changes, path)
+    write_rolled(scan_table(spark, root, "workbooks"), None, changes, path)
     return changes
 
 
-def _write_rolled(spark, root, filters: DataFrame | None, axes: DataFrame | None, path: str) -> None:
-    """Write the documents that have a change, edited, as (workbook_id, path, xml)."""
-    parts = []
-    if filters is not None:
-        parts.append(
-            filters.where("changed").groupBy("workbook_id").agg(
-                F.collect_list(F.struct("worksheet", "filter_pos", "new_members")).alias("filters")
-            ).withColumn("axes", F.lit(None).cast("array<struct<worksheet:string,rule_pos:int,new_origin:string>>"))
-        )
-    if axes is not None:
-        parts.append(
-            axes.where("changed").groupBy("workbook_id").agg(
-                F.collect_list(F.struct("worksheet", "rule_pos", "new_origin")).alias("axes")
-            ).withColumn("filters", F.lit(None).cast("array<struct<worksheet:string,filter_pos:int,new_members:array<string>>>"))
-        )
-    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    docs = scan_table(spark, root, "workbooks").select("workbook_id", "path", "xml").join(changes, "workbook_id")
+def write_rolled(workbooks: DataFrame, filters: DataFrame | None, axes: DataFrame | None, path: str) -> None:
+    """Write the documents that have a change, edited, as (workbook_id, path, xml).
+
+    Filter and axis changes are gathered per workbook (bounded by its
+    worksheets) and applied together, one edit per document.
+    """
+    f_type = "array<struct<worksheet:string,filter_pos:int,new_members:array<string>>>"
+    a_type = "array<struct<worksheet:string,rule_pos:int,new_origin:string>>"
+    f = None if filters is None else filters.where("changed").groupBy("workbook_id").agg(
+        F.collect_list(F.struct("worksheet", "filter_pos", "new_members")).alias("filters")
+    )
+    a = None if axes is None else axes.where("changed").groupBy("workbook_id").agg(
+        F.collect_list(F.struct("worksheet", "rule_pos", "new_origin")).alias("axes")
+    )
+    if f is None:
+        changes = a.withColumn("filters", F.lit(None).cast(f_type))
+    elif a is None:
+        changes = f.withColumn("axes", F.lit(None).cast(a_type))
+    else:
+        changes = f.join(a, "workbook_id", "full_outer")
+    docs = workbooks.select("workbook_id", "path", "xml").join(changes, "workbook_id")
     write_table(doc.rewrite_documents(docs).select("workbook_id", "path", "xml"), f"{path}/documents")
 
 

@@ -2,10 +2,11 @@
 
 Steps, in order: typed extracts of the exported snapshots; the stored
 catalog updated from the workbooks (newest wins); the new catalog from the
-snapshot inventory; their reconciliation; rebinding of the workbooks to the
-new identifiers; and the month roll-forward of filters and axes.  Every
-step writes its own output under one folder; the job returns what each
-step did per project.
+snapshot inventory; the reconciliation of last month's and this month's
+catalogs; rebinding of the workbooks to the new identifiers; and the month
+roll-forward of filters and axes.  Every step writes its own output under
+one folder, and the job returns what each step did per project.  A project
+list restricts every input table, so the work shrinks with it.
 """
 
 from __future__ import annotations
@@ -13,9 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import periods
+from marketlens.operators import catalog as cat
+from marketlens.operators import documents as doc
+from marketlens.operators.csv_text import csv_records
 from marketlens.plans import catalog_reports, document_reports, snapshots
 from marketlens.plans.config import CURRENT_RUN, ReportRun
 from marketlens.session import job_dir
+from marketlens.sinks.files import write_table
 from marketlens.sources.tables import scan_table
 
 
@@ -29,44 +35,70 @@ def refresh_sources(
 ) -> DataFrame:
     """Run the refresh chain and return ``(step, project, items)`` rows.
 
-    With ``dry_run`` the workbooks are not rewritten: the rebinding step
-    reports the rule hits the rewrite would make instead.  ``projects``
-    restricts the report to those projects.
+    With ``dry_run`` no workbook is rewritten: the rebinding step reports
+    the rules whose old value occurs in a workbook instead.
     """
     base = out or job_dir(spark, "source_refresh")
-    files = scan_table(spark, root, "export_files").select("path", "project")
-    workbooks = scan_table(spark, root, "workbooks").select("workbook_id", "project")
-
-    extracts = snapshots.typed_extracts(spark, root, run, out=f"{base}/extracts").select("path").distinct().join(files, "path")
-    stored = catalog_reports.newest_wins_upsert(spark, root, run, out=f"{base}/stored")
-    extracted = document_reports.workbook_catalog_extraction(spark, root, run, out=f"{base}/extracted")
-    new_catalog = catalog_reports.snapshot_catalog(spark, root, run)
-    differences = catalog_reports.catalog_reconcile(spark, root, run)
+
+    def table(name: str) -> DataFrame:
+        t = scan_table(spark, root, name)
+        return t if projects is None else t.where(F.col("project").isin(list(projects)))
+
+    files, workbooks, entries, jobs = table("export_files"), table("workbooks"), table("catalog_entries"), table("report_jobs")
+    template, current = cat.split_catalogs(entries)
+
+    # typed extracts
+    parsed = files.withColumn("records", csv_records("content")).where(
+        F.col("path").endswith(".csv") & (F.col("content") != "")
+    ).persist()
+    schemas = snapshots.extract_schemas(parsed)
+    snapshots.write_extracts(parsed, schemas, f"{base}/extracts")
+    extracts = schemas.select("file_id").distinct().join(files.select("file_id", "project"), "file_id")
+
+    # catalogs
+    write_table(document_reports.extract_catalog(workbooks, jobs, template), f"{base}/stored_catalog")
+    stored = spark.read.parquet(f"{base}/stored_catalog")
+    write_table(catalog_reports.snapshot_catalog_of(files, run.salt), f"{base}/new_catalog")
+    new_catalog = spark.read.parquet(f"{base}/new_catalog")
+    differences = cat.reconcile_entries(entries.where(F.col("catalog").isin("template", "current")))
+
+    # rebinding
+    rules = doc.rule_arrays(cat.change_map(template, current))
+    docs = workbooks.join(rules, F.col("path") == F.col("twb_file"))
     if dry_run:
-        rebound = document_reports.rebind_dry_run(spark, root, run).where(F.col("old_hits") > 0).join(workbooks, "workbook_id")
+        rebound = doc.count_hits(docs).where(F.col("__c.old_hits") > 0)
     else:
-        rebound = document_reports.workbook_rebind(spark, root, run, out=f"{base}/rebind").where(F.col("hits") > 0).join(
-            workbooks, "workbook_id"
-        )
-    filters = document_reports.month_filter_roll(spark, root, run, out=f"{base}/filters").join(workbooks, "workbook_id")
-    axes = document_reports.axis_roll(spark, root, run, out=f"{base}/axes").where("changed").join(workbooks, "workbook_id")
+        write_table(doc.replace_all(docs).select("workbook_id", "project", "path", "hits", "xml"), f"{base}/rebind")
+        rebound = spark.read.parquet(f"{base}/rebind").where(F.col("hits") > 0)
+        write_table(rebound.select("workbook_id", "path", "xml"), f"{base}/rebind_documents")
+
+    # month roll-forward
+    ctx = periods.report_context(run.stamp)
+    tree = doc.parse_workbooks(workbooks, keep=("workbook_id", "project"))
+    filters = doc.roll_filters(tree, [periods.ym(m) for m in ctx.last_months], keep=("workbook_id", "project"))
+    axes = doc.roll_axes(tree, ctx.axis_origin_text, keep=("workbook_id", "project"))
+    write_table(filters, f"{base}/filters")
+    write_table(axes, f"{base}/axes")
+    filters, axes = spark.read.parquet(f"{base}/filters"), spark.read.parquet(f"{base}/axes")
+    if not dry_run:
+        document_reports.write_rolled(workbooks, filters, axes, f"{base}/rolled")
 
     steps = [
         _per_project(extracts, "typed_extracts"),
         _per_project(stored, "stored_catalog"),
-        _per_project(extracted, "workbook_catalog"),
         _per_project(new_catalog, "new_catalog"),
         _per_project(differences, "catalog_differences"),
         _per_project(rebound, "rebind_rules_hit" if dry_run else "documents_rebound"),
         _per_project(filters, "filters_updated"),
-        _per_project(axes, "axes_changed"),
+        _per_project(axes.where("changed"), "axes_changed"),
     ]
     summary = steps[0]
     for s in steps[1:]:
         summary = summary.unionByName(s)
-    if projects is not None:
-        summary = summary.where(F.col("project").isin(list(projects)))
-    return summary
+    out_path = f"{base}/summary"
+    write_table(summary, out_path)
+    parsed.unpersist()
+    return spark.read.parquet(out_path)
 
 
 def source_refresh(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:

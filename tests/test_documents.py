@@ -284,3 +284,19 @@ def test_rolled_documents_keep_declaration_and_other_content(spark, scratch):
     tree = ET.fromstring(out.split("?>", 1)[1])
     assert [g.get("member") for g in tree.iter("groupfilter")] == ['"2025-11"']
     assert tree.find("extra").text == "text"
+
+
+def test_refresh_applies_filter_and_axis_changes_together(spark, root, scratch):
+    from marketlens.plans import refresh
+
+    summary = refresh.refresh_sources(spark, root, out=scratch)
+    steps = {r.step for r in summary.collect()}
+    assert {"filters_updated", "stored_catalog", "new_catalog"} <= steps
+    rolled = {r.workbook_id: r.xml for r in spark.read.parquet(f"{scratch}/rolled/documents").collect()}
+    want_f = {r[0] for r in expected_filters(_workbooks(root)) if r[5]}
+    want_a = {r[0] for r in expected_axes(_workbooks(root)) if r[5]}
+    assert set(rolled) == want_f | want_a
+    for wid, xml in rolled.items():
+        again = {r[0] for r in expected_filters([{"workbook_id": wid, "xml": xml}]) if r[5]}
+        again |= {r[0] for r in expected_axes([{"workbook_id": wid, "xml": xml}]) if r[5]}
+        assert not again, wid

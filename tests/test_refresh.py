@@ -6,5 +6,5 @@ def test_refresh_reports_every_step(spark, sf, scratch):
     steps = {r.step for r in rows}
     assert {"typed_extracts", "stored_catalog", "new_catalog", "filters_updated", "documents_rebound"} <= steps
     assert all(r.items > 0 for r in rows)
-    dry = refresh.refresh_sources(spark, sf, out=scratch, dry_run=True, projects=("hotels_emea_00001",)).collect()
+    dry = refresh.refresh_sources(spark, sf, out=f"{scratch}/dry", dry_run=True, projects=("hotels_emea_00001",)).collect()
     assert {r.project for r in dry} == {"hotels_emea_00001"}
