@@ -152,6 +152,11 @@ def request_keys(companies: DataFrame, start: str, end: str, endpoints=("visits"
     )
 
 
+def _present(value):
+    """A response field, with pandas' missing markers (NaN, NA) as None."""
+    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
+
+
 def fetch_payloads(requests: DataFrame, fetch: Fetch, concurrency: int = 8) -> DataFrame:
     """Send each request once through ``fetch`` inside the tasks.
 
@@ -169,7 +174,7 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, concurrency: int = 8) -> D
             for req in batch.to_dict("records"):
                 try:
                     res = fetch(req) or {}
-                    status, body, error = res.get("http_status"), res.get("body"), res.get("error")
+                    status, body, error = (_present(res.get(k)) for k in ("http_status", "body", "error"))
                 except Exception as exc:
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                 rows.append(

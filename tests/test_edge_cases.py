@@ -273,3 +273,14 @@ def test_report_labels(spark, label, want):
     project, ym, title = naming.parse_report_label(F.lit(label))
     r = spark.range(1).select(project.alias("p"), ym.alias("y"), title.alias("t")).collect()[0]
     assert (r.p, r.y, r.t) == want
+
+
+def _fetch_with_missing_fields(request):
+    # made-up transport for the test: answers with missing markers instead of values
+    return {"http_status": float("nan"), "body": None, "error": "timed out"}
+
+
+def test_fetch_with_missing_status(spark):
+    companies = spark.createDataFrame([("C", "T", ["x.example"])], "company string, company_type string, domains array<string>")
+    got = pl.fetch_payloads(pl.request_keys(companies, "2025-01", "2025-03"), _fetch_with_missing_fields, 1).collect()
+    assert [(r.http_status, r.body, r.error) for r in got] == [(None, None, "timed out")] * 2
