@@ -1,8 +1,8 @@
 """Exactly-once sinks for streaming jobs.
 
-``changelog_writer`` writes each micro-batch to ``<path>/batch_id=<n>``,
-replacing that folder, so a batch replayed after a failure rewrites the
-same rows instead of appending them twice; it suits immutable facts.
+``write_batch`` writes a micro-batch to ``<path>/batch_id=<n>``, replacing
+that folder, so a batch replayed after a failure rewrites the same rows
+instead of appending them twice; it suits immutable facts.
 
 ``upsert_writer`` keeps a table of current values: each micro-batch's
 updated aggregates (absolute values, not deltas) replace their keys, and
@@ -18,17 +18,15 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import shared_dir
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<path>/batch_id=<n>``, replacing that folder."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def upsert_writer(path: str, key: Sequence[str], partition: str) -> Callable[[DataFrame, int], None]:
@@ -53,13 +51,6 @@ def upsert_writer(path: str, key: Sequence[str], partition: str) -> Callable[[Da
     return write
 
 
-def latest(spark: SparkSession, path: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Latest published row per key."""
-    log = spark.read.parquet(path)
-    last = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return last.select(*key, *[F.col(f"__v.{v}").alias(v) for v in values])
-
-
 def run_to_end(query_builder):
     """Start a stream with ``availableNow`` and wait until all input is processed."""
     q = query_builder.trigger(availableNow=True).start()

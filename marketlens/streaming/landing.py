@@ -20,11 +20,11 @@ def landing_writer(base: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         visits = batch.where(F.col("endpoint") == "visits").drop("endpoint")
         audience = batch.where(F.col("endpoint") == "audience").drop("endpoint")
-        entries = pl.land_all(visits, audience)
-        entries.write.mode("overwrite").parquet(f"{base}/entries/batch_id={batch_id}")
-        entries.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
+        changelog.write_batch(pl.land_all(visits, audience), f"{base}/entries", batch_id)
+        landed = batch.sparkSession.read.parquet(f"{base}/entries/batch_id={batch_id}")
+        changelog.write_batch(landed.where(F.col("status") != "ok"), f"{base}/quarantine", batch_id)
         failed = pl.outcomes_all(visits, audience).where((F.col("outcome") != "ok") | F.col("error").isNotNull())
-        failed.write.mode("overwrite").parquet(f"{base}/failed_fetches/batch_id={batch_id}")
+        changelog.write_batch(failed, f"{base}/failed_fetches", batch_id)
 
     return write
 

@@ -46,15 +46,23 @@ def read_arrivals(spark: SparkSession, source: str, schema: T.StructType, files_
     )
 
 
-def publish_totals(totals: DataFrame, out: str, checkpoint: str, name: str, key, partition: str):
-    """Upsert updated totals into the table at ``out`` each micro-batch; returns the finished query."""
+def publish_totals(
+    totals: DataFrame, out: str, checkpoint: str, name: str, key, partition: str, available_now: bool = True
+):
+    """Upsert updated totals into the table at ``out`` each micro-batch.
+
+    With ``available_now`` the query processes what has arrived and returns
+    when done; otherwise it keeps running and the started query is returned.
+    """
     builder = (
         totals.writeStream.outputMode("update")
         .queryName(name)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(changelog.upsert_writer(out, key, partition))
     )
-    return changelog.run_to_end(builder)
+    if available_now:
+        return changelog.run_to_end(builder)
+    return builder.trigger(processingTime="1 second").start()
 
 
 def downloads_stream_totals_of(spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_batch: int = 8) -> DataFrame:
