@@ -162,6 +162,25 @@ def market_concentration(spark: SparkSession, root: str, run: ReportRun = CURREN
     ).where(F.col("hhi").isNotNull())
 
 
+def store_mix(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:
+    """Per company and month: downloads on each store and the iOS share.
+
+    One aggregation with conditional sums (a pivot over the two known
+    stores), so the split needs no join.  ``ios_share`` is NULL when the
+    month's downloads are NULL or 0.
+    """
+    df = scan_table(spark, root, "app_downloads")
+    g = df.groupBy("month", "company").agg(
+        F.sum(F.when(F.col("store") == "ios", F.col("downloads"))).alias("ios"),
+        F.sum(F.when(F.col("store") == "google-play", F.col("downloads"))).alias("google_play"),
+        F.sum("downloads").alias("downloads"),
+    )
+    return g.select(
+        "month", "company", "ios", "google_play", "downloads",
+        F.when(F.col("downloads") != 0, F.coalesce(F.col("ios"), F.lit(0)) / F.col("downloads")).alias("ios_share"),
+    )
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------
 # Written in the shape of the original warehouse queries (a joined grand
 # total, explicit counting of positions) so that it checks the window-based
@@ -267,3 +286,13 @@ WITH t AS (
 SELECT month, country, COUNT(*) AS companies, SUM(share * share * 10000) AS hhi, MAX(share) AS top_share
 FROM s GROUP BY month, country HAVING SUM(share * share * 10000) IS NOT NULL
 """
+
+STORE_MIX_SQL = """
+SELECT month, company,
+       CAST(SUM(downloads) FILTER (WHERE store = 'ios') AS BIGINT) AS ios,
+       CAST(SUM(downloads) FILTER (WHERE store = 'google-play') AS BIGINT) AS google_play,
+       CAST(SUM(downloads) AS BIGINT) AS downloads,
+       CASE WHEN SUM(downloads) = 0 THEN NULL
+            ELSE COALESCE(SUM(downloads) FILTER (WHERE store = 'ios'), 0) / SUM(downloads) END AS ios_share
+FROM app_downloads GROUP BY month, company
+"""

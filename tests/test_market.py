@@ -13,6 +13,7 @@ CASES = [
     (market.market_size_by_country, market.MARKET_SIZE_BY_COUNTRY_SQL),
     (market.downloads_growth, market.DOWNLOADS_GROWTH_SQL),
     (market.market_concentration, market.MARKET_CONCENTRATION_SQL),
+    (market.store_mix, market.STORE_MIX_SQL),
 ]
 
 
