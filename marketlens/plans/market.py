@@ -182,9 +182,8 @@ def store_mix(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> D
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------
-# Written in the shape of the original warehouse queries (a joined grand
-# total, explicit counting of positions) so that it checks the window-based
-# plans above independently.
+# Written as a joined grand total and explicit counting of positions, so
+# that it checks the window-based plans above independently.
 
 MARKET_SHARE_RANK_SQL = """
 WITH t AS (
