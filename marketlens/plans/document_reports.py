@@ -84,9 +84,9 @@ def resolved_sources(workbooks: DataFrame, jobs: DataFrame, match: str = "exact"
     return wanted.join(ids, ["workbook_id", "pos"])
 
 
-def identifier_resolution(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:
-    """Connection name and object id of each matched data source."""
-    r = resolved_sources(scan_table(spark, root, "workbooks"), scan_table(spark, root, "report_jobs"))
+def identifier_resolution(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, match: str = "exact") -> DataFrame:
+    """Connection name and object id of each matched data source (``match``: exact or contains)."""
+    r = resolved_sources(scan_table(spark, root, "workbooks"), scan_table(spark, root, "report_jobs"), match)
     return r.select("workbook_id", "pos", "caption", "federated_name", "textscan_name", "object_id")
 
 

@@ -300,3 +300,10 @@ def test_refresh_applies_filter_and_axis_changes_together(spark, root, scratch):
         again = {r[0] for r in expected_filters([{"workbook_id": wid, "xml": xml}]) if r[5]}
         again |= {r[0] for r in expected_axes([{"workbook_id": wid, "xml": xml}]) if r[5]}
         assert not again, wid
+
+
+def test_contains_matching_finds_at_least_the_exact_ids(spark, root):
+    exact = {(r.workbook_id, r.pos): r.object_id for r in dr.identifier_resolution(spark, root).collect()}
+    loose = {(r.workbook_id, r.pos): r.object_id for r in dr.identifier_resolution(spark, root, match="contains").collect()}
+    assert exact.keys() == loose.keys()
+    assert all(loose[k] != "" for k, v in exact.items() if v != "")
