@@ -74,7 +74,8 @@ def refresh_sources(
 
     # month roll-forward
     ctx = periods.report_context(run.stamp)
-    tree = doc.parse_workbooks(workbooks, keep=("workbook_id", "project"))
+    # parsed once for both roll-forwards (persisted, so the XML is not parsed twice)
+    tree = doc.parse_workbooks(workbooks, keep=("workbook_id", "project")).persist()
     filters = doc.roll_filters(tree, [periods.ym(m) for m in ctx.last_months], keep=("workbook_id", "project"))
     axes = doc.roll_axes(tree, ctx.axis_origin_text, keep=("workbook_id", "project"))
     write_table(filters, f"{base}/filters")
@@ -98,6 +99,7 @@ def refresh_sources(
     out_path = f"{base}/summary"
     write_table(summary, out_path)
     parsed.unpersist()
+    tree.unpersist()
     return spark.read.parquet(out_path)
 
 
