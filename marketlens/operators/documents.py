@@ -127,7 +127,7 @@ def resolve_ids(parsed: DataFrame, match: str = "exact", keep: Sequence[str] = (
 
 
 def _worksheets(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return well_formed_only(parsed).select(*keep, F.explode(F.col("doc.worksheets.worksheet")).alias("ws"))
+    return well_formed_only(parsed).select(*keep, F.posexplode(F.col("doc.worksheets.worksheet")).alias("ws_pos", "ws"))
 
 
 def _is_month(g: Column) -> Column:
@@ -143,7 +143,9 @@ def roll_filters(parsed: DataFrame, last_months: Sequence[str], keep: Sequence[s
     first month member.
     """
     sheets = _worksheets(parsed, keep)
-    filters = sheets.select(*keep, F.col("ws._name").alias("worksheet"), F.posexplode("ws.table.view.filter").alias("filter_pos", "f"))
+    filters = sheets.select(
+        *keep, "ws_pos", F.col("ws._name").alias("worksheet"), F.posexplode("ws.table.view.filter").alias("filter_pos", "f")
+    )
     union = F.get(F.filter(F.col("f.groupfilter"), lambda g: g["_function"] == "union"), 0)
     direct = F.transform(
         F.col("f.groupfilter"),
@@ -152,7 +154,7 @@ def roll_filters(parsed: DataFrame, last_months: Sequence[str], keep: Sequence[s
     pool = F.when(union.isNotNull(), union["groupfilter"]).otherwise(direct)
     members = F.filter(F.coalesce(pool, F.array()), lambda g: g["_member"].isNotNull())
     f2 = filters.where(F.col("f._class") == "categorical").select(
-        *keep, "worksheet", F.col("filter_pos").cast("int").alias("filter_pos"),
+        *keep, "ws_pos", "worksheet", F.col("filter_pos").cast("int").alias("filter_pos"),
         F.transform(members, lambda g: g["_member"]).alias("old_members"),
         F.transform(F.filter(members, lambda g: ~_is_month(g)), lambda g: g["_member"]).alias("__others"),
         F.get(F.filter(members, _is_month), 0)["_member"].alias("__first"),
@@ -166,13 +168,14 @@ def roll_filters(parsed: DataFrame, last_months: Sequence[str], keep: Sequence[s
     latest = F.slice(styled, F.lit(k) - take + 1, take)
     out = f2.withColumn("new_members", F.concat(F.col("__others"), latest))
     return out.select(*keep, "worksheet", "filter_pos", "old_members", "new_members",
-                      (F.col("old_members") != F.col("new_members")).alias("changed"))
+                      (F.col("old_members") != F.col("new_members")).alias("changed"),
+                      F.col("ws_pos").cast("int").alias("ws_pos"))
 
 
 def roll_axes(parsed: DataFrame, new_origin: str, keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
     """Old and new origin of every monthly column axis rule."""
     sheets = _worksheets(parsed, keep)
-    rules = sheets.select(*keep, F.col("ws._name").alias("worksheet"),
+    rules = sheets.select(*keep, "ws_pos", F.col("ws._name").alias("worksheet"),
                           F.posexplode("ws.table.style.`style-rule`").alias("rule_pos", "r"))
     enc = F.get(F.col("r.encoding"), 0)
     qualifies = (
@@ -182,8 +185,10 @@ def roll_axes(parsed: DataFrame, new_origin: str, keep: Sequence[str] = ("workbo
     out = rules.where(F.coalesce(qualifies, F.lit(False))).select(
         *keep, "worksheet", F.col("rule_pos").cast("int").alias("rule_pos"),
         enc["_major-origin"].alias("old_origin"), F.lit(new_origin).alias("new_origin"),
+        F.col("ws_pos").cast("int").alias("ws_pos"),
     )
-    return out.withColumn("changed", ~F.col("old_origin").eqNullSafe(F.col("new_origin")))
+    changed = ~F.col("old_origin").eqNullSafe(F.col("new_origin"))
+    return out.select(*keep, "worksheet", "rule_pos", "old_origin", "new_origin", changed.alias("changed"), "ws_pos")
 
 
 # Text rewriting ------------------------------------------------------------------
@@ -238,9 +243,10 @@ def _apply_changes(xml: str, filters, axes) -> str:
     import xml.etree.ElementTree as ET
 
     root = ET.fromstring(xml)
-    sheets = {ws.get("name"): ws for ws in root.iter("worksheet")}
+    holder = root.find("worksheets")
+    sheets = [] if holder is None else holder.findall("worksheet")
     for ch in filters if filters is not None else []:
-        ws = sheets.get(ch["worksheet"])
+        ws = sheets[ch["ws_pos"]] if ch["ws_pos"] < len(sheets) else None
         view = ws.find("table/view") if ws is not None else None
         if view is None:
             continue
@@ -259,7 +265,7 @@ def _apply_changes(xml: str, filters, axes) -> str:
                 g = ET.Element("groupfilter", {"function": "member", "level": level, "member": m})
             parent.append(g)
     for ch in axes if axes is not None else []:
-        ws = sheets.get(ch["worksheet"])
+        ws = sheets[ch["ws_pos"]] if ch["ws_pos"] < len(sheets) else None
         style = ws.find("table/style") if ws is not None else None
         if style is None:
             continue
@@ -273,6 +279,9 @@ def _apply_changes(xml: str, filters, axes) -> str:
 def rewrite_documents(docs: DataFrame) -> DataFrame:
     """New ``xml`` for rows holding ``filters`` and ``axes`` change arrays.
 
+    Changes address worksheets by position (``ws_pos``), filters and style
+    rules by their position in the worksheet.
+
     Each document is edited in a Python worker as one small tree operation;
     the changes themselves were decided in Spark.
     """

@@ -125,7 +125,7 @@ def month_filter_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_R
     write_table(doc.roll_filters(_parsed(spark, root), months), f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
     write_rolled(scan_table(spark, root, "workbooks"), changes, None, path)
-    return changes
+    return changes.select("workbook_id", "worksheet", "filter_pos", "old_members", "new_members", "changed")
 
 
 def axis_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def axis_roll(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out:
     write_table(doc.roll_axes(_parsed(spark, root), ctx.axis_origin_text), f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
     write_rolled(scan_table(spark, root, "workbooks"), None, changes, path)
-    return changes
+    return changes.select("workbook_id", "worksheet", "rule_pos", "old_origin", "new_origin", "changed")
 
 
 def write_rolled(workbooks: DataFrame, filters: DataFrame | None, axes: DataFrame | None, path: str) -> None:
@@ -144,13 +144,13 @@ def write_rolled(workbooks: DataFrame, filters: DataFrame | None, axes: DataFram
     Filter and axis changes are gathered per workbook (bounded by its
     worksheets) and applied together, one edit per document.
     """
-    f_type = "array<struct<worksheet:string,filter_pos:int,new_members:array<string>>>"
-    a_type = "array<struct<worksheet:string,rule_pos:int,new_origin:string>>"
+    f_type = "array<struct<ws_pos:int,filter_pos:int,new_members:array<string>>>"
+    a_type = "array<struct<ws_pos:int,rule_pos:int,new_origin:string>>"
     f = None if filters is None else filters.where("changed").groupBy("workbook_id").agg(
-        F.collect_list(F.struct("worksheet", "filter_pos", "new_members")).alias("filters")
+        F.collect_list(F.struct("ws_pos", "filter_pos", "new_members")).alias("filters")
     )
     a = None if axes is None else axes.where("changed").groupBy("workbook_id").agg(
-        F.collect_list(F.struct("worksheet", "rule_pos", "new_origin")).alias("axes")
+        F.collect_list(F.struct("ws_pos", "rule_pos", "new_origin")).alias("axes")
     )
     if f is None:
         changes = a.withColumn("filters", F.lit(None).cast(f_type))

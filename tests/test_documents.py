@@ -275,9 +275,9 @@ def test_rolled_documents_keep_declaration_and_other_content(spark, scratch):
            "<filter class='categorical'><groupfilter function='member' level='[none:month:nk]' member='\"2024-01\"'/>"
            "</filter></view></table></worksheet></worksheets><extra a='1'>text</extra></workbook>")
     df = spark.createDataFrame(
-        [(1, xml, [("s", 0, ['"2025-11"'])], None)],
-        "workbook_id bigint, xml string, filters array<struct<worksheet:string,filter_pos:int,new_members:array<string>>>, "
-        "axes array<struct<worksheet:string,rule_pos:int,new_origin:string>>",
+        [(1, xml, [(0, 0, ['"2025-11"'])], None)],
+        "workbook_id bigint, xml string, filters array<struct<ws_pos:int,filter_pos:int,new_members:array<string>>>, "
+        "axes array<struct<ws_pos:int,rule_pos:int,new_origin:string>>",
     )
     out = docops.rewrite_documents(df).collect()[0].xml
     assert out.startswith("<?xml version='1.0' encoding='utf-8' ?>")
