@@ -107,3 +107,17 @@ def test_extract_from_csv_stores_nan_as_null(spark, scratch):
     assert export_extract(df, f"{scratch}/extract") == 3
     back = {r.k: r.v for r in spark.read.parquet(f"{scratch}/extract").collect()}
     assert back == {"a": 1.5, "b": None, "c": None}
+
+
+def test_integer_dates_and_null_tokens(spark, scratch):
+    from marketlens.operators import coercion
+
+    df = spark.createDataFrame([(20250101, "NA", "x"), (20250215, "DE", "n/a")], "report_date bigint, country string, note string")
+    rules = {"report_date": {"p": ["sales"]}, "month": {}}
+    dated = coercion.coerce_dates(df, rules, "p", "202503_sales.csv")
+    assert sorted(r.report_date.isoformat() for r in dated.collect()) == ["2025-01-01", "2025-02-15"]
+    assert coercion.coerce_dates(df, rules, "other", "202503_sales.csv").dtypes == df.dtypes
+    path = export_csv(df, scratch, "p", "yyyymm_tokens", "202503")
+    back = files.scan_csv(spark, path, null_tokens=("n/a",))
+    rows = {r.country: r.note for r in back.collect()}
+    assert rows == {"NA": "x", "DE": None}
