@@ -1,51 +1,49 @@
-"""CSV text held in a column: record structure and cells.
-
-Snapshot files arrive as whole-file text.  Splitting text into records has
-to follow quoting (a quoted field may hold commas and line breaks), which no
-built-in column function does, so one small Arrow-batched helper parses
-each file with Python's C-implemented ``csv`` module; everything after it
-(type inference, counting, joins) is Spark.
+"""CSV text held in a column: records and fields, split in the JVM.
+
+Snapshot files arrive as whole-file text.  Records end at an unquoted line
+break and fields at an unquoted comma; a field that starts with ``"`` is
+quoted up to the closing quote, with ``""`` standing for a quote inside it.
+Both splits are single regular-expression passes with possessive
+quantifiers (linear, no backtracking) inside each file's row, so parsing
+needs neither Python nor a shuffle.  Quotes inside an unquoted field are
+kept as text; a field with broken quoting is kept as it stands.
 """
 
 from __future__ import annotations
 
-import csv
-import functools
-import io
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECORDS_TYPE = "array<array<string>>"
-
-
-def split_records(text: str | None) -> list[list[str]] | None:
-    """Records of CSV text: comma separated, ``"`` quoting with doubled quotes.
-
-    A record ends at an unquoted line break and a final line break adds no
-    record; an empty line is a record of one empty field.
-    """
-    if text is None:
-        return None
-    if text == "":
-        return []
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
-    return [row if row else [""] for row in reader]
+# A quoted field: "..." with "" inside, followed by a field or record end.
+_QUOTED = r'"(?:[^"]|"")*+"'
+# One record: fields separated by commas, ended by a line break (\n, \r\n or \r) or the end of the text.
+RECORD_PATTERN = (
+    rf'((?:{_QUOTED}(?=,|\r|\n|$)|[^,\r\n]*+)(?:,(?:{_QUOTED}(?=,|\r|\n|$)|[^,\r\n]*+))*+)(?:\r\n|\n|\r|$)'
+)
+# One field of a record: at the start or after a comma.
+FIELD_PATTERN = rf'(?<=^|,)({_QUOTED}(?=,|$)|[^,]*+)'
 
 
-def _records_batch(texts: pd.Series) -> pd.Series:
-    return pd.Series([split_records(t) for t in texts])
+def _unquote(field: Column) -> Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(field)
 
 
-@functools.cache
-def _records_udf():
-    return F.pandas_udf(_records_batch, RECORDS_TYPE)
+def csv_records(text: Column | str) -> Column:
+    """Column of CSV text -> its records as arrays of fields.
 
-
-def csv_records(texts: Column | str) -> Column:
-    """Column of CSV text -> its records as arrays of fields (Arrow-batched)."""
-    return _records_udf()(texts)
+    An empty text has no records, a final line break adds none, and an
+    empty line is a record of one empty field.  NULL text gives NULL.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    found = F.regexp_extract_all(t, F.lit(RECORD_PATTERN), 1)
+    # the last match is the empty one at the very end of the text
+    records = F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))
+    return F.when(
+        t.isNotNull(),
+        F.transform(records, lambda r: F.transform(F.regexp_extract_all(r, F.lit(FIELD_PATTERN), 1), _unquote)),
+    )
 
 
 def csv_shape(records: Column) -> dict[str, Column]:

@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from marketlens.operators.csv_text import split_records
+from marketlens.operators.csv_text import csv_records
 from marketlens.plans import snapshots
 from tests.helpers import spark_rows
 
@@ -26,11 +26,22 @@ def _records(text):
     return [r if r else [""] for r in csv.reader(io.StringIO(text, newline=""))]
 
 
-def test_split_records_edge_cases():
-    assert split_records("") == []
-    assert split_records("a,b\n") == [["a", "b"]]
-    assert split_records('a,b\n"x\ny",2\n\nz') == [["a", "b"], ["x\ny", "2"], [""], ["z"]]
-    assert split_records('h\n"say ""hi"", ok"\n') == [["h"], ['say "hi", ok']]
+CSV_CASES = [
+    "", "a,b\n", 'a,b\n"x\ny",2\n\nz', 'h\n"say ""hi"", ok"\n', "a\n\n", "a,,b\n,\n", 'ab"c,d\n',
+    'x,"a\nb,c",d\ne\n', '"",""\n', "only", "\n", "a,b\r\n",
+]
+
+
+def test_records_match_the_csv_module(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(CSV_CASES)], "i int, t string")
+    got = {r.i: r.r for r in df.select("i", csv_records("t").alias("r")).collect()}
+    for i, text in enumerate(CSV_CASES):
+        assert got[i] == _records(text), repr(text)
+
+
+def test_broken_quoting_is_kept_as_text(spark):
+    df = spark.createDataFrame([('"ab"c,d\n',), ('"abc\n',)], "t string")
+    assert [r.r for r in df.select(csv_records("t").alias("r")).collect()] == [[['"ab"c', "d"]], [['"abc']]]
 
 
 def test_csv_file_validation(spark, root):
