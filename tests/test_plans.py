@@ -2,7 +2,7 @@
 
 import re
 
-from marketlens.plans import audits, catalog_reports, market, payload_reports, ratings, traffic
+from marketlens.plans import audits, catalog_reports, market, payload_reports, ratings, snapshots, traffic
 
 
 def _plan(df) -> str:
@@ -41,7 +41,8 @@ def test_catalog_reconcile_has_no_join(spark, sf):
 def test_core_reports_stay_in_the_jvm(spark, sf):
     for job in (market.market_share_rank, market.share_trend, ratings.company_scorecard, traffic.web_visit_share,
                 audits.unknown_company_audit, payload_reports.fetch_status_summary, payload_reports.series_gap_report,
-                catalog_reports.field_change_map, catalog_reports.snapshot_catalog):
+                catalog_reports.field_change_map, catalog_reports.snapshot_catalog, snapshots.csv_file_validation,
+                snapshots.snapshot_month_over_month):
         plan = _plan(job(spark, sf))
         assert _python_nodes(plan) == 0, job.__name__
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
