@@ -284,3 +284,24 @@ def test_fetch_with_missing_status(spark):
     companies = spark.createDataFrame([("C", "T", ["x.example"])], "company string, company_type string, domains array<string>")
     got = pl.fetch_payloads(pl.request_keys(companies, "2025-01", "2025-03"), _fetch_with_missing_fields, 1).collect()
     assert [(r.http_status, r.body, r.error) for r in got] == [(None, None, "timed out")] * 2
+
+
+def _fetch_ok(request):
+    # made-up API answer for the test
+    return {"http_status": 200, "body": _visits_body([{"date": "2025-01-01", "visits": 1}]), "error": None}
+
+
+def test_fetch_lands_once_per_domain_and_endpoint(spark, scratch):
+    companies = spark.createDataFrame(
+        [("C", "T", ["a.example", "b.example", "a.example"]), ("D", "T", ["b.example"])],
+        "company string, company_type string, domains array<string>",
+    )
+    requests = pl.request_keys(companies, "2025-01", "2025-03")
+    landed = payload_reports.api_payload_fetch_of(requests, _fetch_ok, f"{scratch}/landed", concurrency=2)
+    rows = landed.collect()
+    assert sorted((r.endpoint, r.domain) for r in rows) == [
+        ("audience", "a.example"), ("audience", "b.example"), ("visits", "a.example"), ("visits", "b.example")]
+    assert len({r.fetch_id for r in rows}) == 4
+    assert {r.start_date for r in rows} == {"2025-01"} and {r.end_date for r in rows} == {"2025-03"}
+    again = spark.read.parquet(f"{scratch}/landed").count()
+    assert again == 4
