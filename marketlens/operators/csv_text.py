@@ -47,11 +47,16 @@ def csv_records(text: Column | str) -> Column:
 
 
 def csv_shape(records: Column) -> dict[str, Column]:
-    """Header width, data record count and records whose width differs from the header."""
+    """Header width, data record count and records whose width differs from the header.
+
+    ``records`` should be a column holding :func:`csv_records`' result: the
+    expressions below refer to it several times.  No lambda refers to a
+    value outside its element, so the work stays linear in the records.
+    """
     header = F.coalesce(F.size(F.get(records, 0)), F.lit(0))
-    data = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
+    widths = F.transform(F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))), lambda r: F.size(r))
     return {
         "header_columns": header.cast("int"),
         "data_rows": F.greatest(F.size(records) - 1, F.lit(0)).cast("bigint"),
-        "bad_rows": F.size(F.filter(data, lambda r: F.size(r) != header)).cast("bigint"),
+        "bad_rows": F.size(F.array_remove(widths, header)).cast("bigint"),
     }
