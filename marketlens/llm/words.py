@@ -51,23 +51,32 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def letters_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and length of every word, over all texts."""
+    inside = ~_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:]
+    edges = offsets[1:-1][(offsets[1:-1] < len(data)) & (offsets[1:-1] > 0)]
+    begins[edges] = inside[edges]
+    ends[edges - 1] = inside[edges - 1]
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends) + 1 - starts
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text and the offsets of the texts in them.
 
     A word is a run of bytes other than ASCII white space, with A-Z in lower
     case; words end where their text ends.
     """
-    inside = ~_SPACE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    edges = offsets[1:-1][offsets[1:-1] < len(data)]
-    begins[edges] = inside[edges]
-    starts = np.flatnonzero(begins)
+    starts, lengths = letters_of(data, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    letters = np.flatnonzero(inside)
-    first = np.searchsorted(letters, starts)
-    place = np.arange(len(letters)) - np.repeat(first, np.diff(first, append=len(letters)))
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    letters = place + np.repeat(starts, lengths)
     # Past 4,096 letters the weights repeat, offset by the turn, so that long words differ as well.
     turn, place = place >> 12, place & 4095
     values = (_LOWER[data[letters]].astype(np.uint64) + np.uint64(1)) * _POWERS[place]
