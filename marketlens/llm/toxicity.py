@@ -224,7 +224,7 @@ def _take(words: Words, start: np.ndarray, size: np.ndarray) -> tuple[Words, np.
     return Words(words.words[at], groups, ends, np.array([0, len(at)])), first
 
 
-def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 512, rate: float = 0.05, seed: int = 7) -> Network:
+def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.05, seed: int = 7) -> Network:
     """Fit the network to labelled texts; a fifth of them only sets how window logits become scores.
 
     A toxic text has harmless windows too.  So after a first round on all
