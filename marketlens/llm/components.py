@@ -25,6 +25,15 @@ def _hook(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("b > least").select(F.col("least").alias("a"), "b").distinct()
 
 
+def _tangled(links: DataFrame) -> bool:
+    """Whether the links are not yet separate stars: a node hangs on two others, or is hung on and hangs itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(0).alias("hangs")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(1).alias("hangs"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("times"), F.min("hangs").alias("least"))
+    return not nodes.where("times > 1 OR (times = 1 AND least = 0)").isEmpty()
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """(node, component) for every node with a link; a component is named after its smallest node.
 
@@ -34,17 +43,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     """
     ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     current = settled(ordered, "components")
-    state = _state(current)
-    while state[0]:
+    while _tangled(current):
         current = settled(_hook(_hook(current, larger=True), larger=False), "components")
-        previous, state = state, _state(current)
-        if state == previous:
-            break
     members = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return members.unionByName(current.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
-
-
-def _state(links: DataFrame) -> tuple:
-    """Number and order-free checksum of the links: equal twice in a row means nothing moved."""
-    digest = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))
-    return tuple(links.agg(F.count("*"), digest).first())

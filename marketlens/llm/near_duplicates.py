@@ -244,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     more = blocks.groupBy("band", "i", "j").applyInArrow(_within_block(width, percent, limit), "a long, b long")
     more = settled(more.distinct(), "links")
     if not more.isEmpty():
-        labels = component_labels(links.unionByName(more))
+        labels = component_labels(labels.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
 
     final = members.groupBy("doc_id").agg(F.min("node").alias("node")).join(labels, "node", "left")
     final = final.select("doc_id", F.coalesce("component", "node").alias("component"))
