@@ -40,7 +40,7 @@ class LineRuns:
 
     def __post_init__(self) -> None:
         self.buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.folder = job_dir(self.spark, "llm/line-runs", fresh=True)
+        self.folder = job_dir(self.spark, "llm/line-runs")
 
     def _write(self, run: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"

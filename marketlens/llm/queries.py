@@ -28,7 +28,7 @@ def tokenizer_path(name: str) -> str:
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token-id files and describe each document as read back from them."""
-    folder = job_dir(spark, "llm/token-files", fresh=True)
+    folder = job_dir(spark, "llm/token-files")
     manifest = write_token_files(documents(spark, root), folder, tokenizer_path("word_bpe_49k.json"), end_id=2)
     return read_token_files(manifest, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -31,7 +31,7 @@ def settled(df: DataFrame, job: str, partition_by: str | None = None) -> DataFra
     What follows no longer depends on the tasks that made the rows, so a
     lost executor costs a re-read instead of a recomputation.
     """
-    path = job_dir(df.sparkSession, f"llm/{job}", fresh=True)
+    path = job_dir(df.sparkSession, f"llm/{job}")
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
