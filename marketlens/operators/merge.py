@@ -1,18 +1,14 @@
-"""Idempotent upserts of ingestion batches into a month-partitioned totals table.
+"""Idempotent merges of ingestion batches into a month-partitioned totals table.
 
-Batches are the calendar days of ``ingested_at``.  A merge adds the totals
-of one or more consecutive pending days to the stored table, rewriting only
-the month partitions those rows touch (dynamic partition overwrite).  The
-last merged day is stored in the rewritten rows themselves
-(``merged_through``), so the data and the progress record are committed
-together: a re-run of a merged day changes nothing and a restart resumes
-after the last merged day.
+Batches are the calendar days of ``ingested_at``.  A merge adds the totals of
+the pending days to the stored table and rewrites only the month partitions they
+touch.  Every month stores the last day merged into it (``merged_through``) in
+its own rows, so data and progress are committed together, month by month.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +18,12 @@ KEY = ("month", "country", "company", "store", "app_id")
 PROGRESS = "merged_through"
 
 
-def batch_totals(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Per key: downloads (NULL if all NULL), input rows and latest ingestion."""
-    return rows.groupBy(*key).agg(
+def _combine(df: DataFrame) -> DataFrame:
+    return df.groupBy(*KEY).agg(
         F.sum("downloads").alias("downloads"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max("ingested_at").alias("last_ingested_at"),
-    )
-
-
-def _combine(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    return df.groupBy(*key).agg(
-        F.sum("downloads").alias("downloads"), F.sum("rows").alias("rows"), F.max("last_ingested_at").alias("last_ingested_at")
+        F.sum("rows").alias("rows"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        F.max(PROGRESS).alias(PROGRESS),
     )
 
 
@@ -44,47 +34,50 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merged_through(spark: SparkSession, path: str) -> dt.date | None:
-    """Last batch day merged into the table at ``path`` (None if nothing yet)."""
+def progress(spark: SparkSession, path: str) -> DataFrame | None:
+    """(month, merged_through): the last batch day merged into each stored month."""
     table = read_table(spark, path)
-    return None if table is None else table.agg(F.max(PROGRESS)).first()[0]
+    return None if table is None else table.groupBy("month").agg(F.max(PROGRESS).alias(PROGRESS))
 
 
-def upsert(spark: SparkSession, delta: DataFrame, path: str, through: dt.date, key: Sequence[str] = KEY) -> None:
-    """Add ``delta`` totals to the stored table, rewriting only the months they touch."""
-    table = read_table(spark, path)
-    if table is not None:
-        months = delta.select("month").distinct()
-        old = table.join(months, "month", "left_semi").select(*key, "downloads", "rows", "last_ingested_at")
-        delta = _combine(old.unionByName(delta.select(*key, "downloads", "rows", "last_ingested_at")), key)
-    merged = delta.withColumn(PROGRESS, F.lit(through)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+def merge_batches(spark: SparkSession, rows: DataFrame, path: str, until: dt.date | None = None) -> dt.date | None:
+    """Merge every pending day, up to ``until``, into the months it touches.
 
-
-def merge_batches(
-    spark: SparkSession, rows: DataFrame, path: str, days_per_merge: int = 366, until: dt.date | None = None
-) -> dt.date | None:
-    """Merge every pending day (after the stored progress, up to ``until``) in day order.
-
-    Consecutive days are merged ``days_per_merge`` at a time; the totals are
-    the same as merging day by day, because sums, counts and maxima combine.
-    Only the list of pending days (bounded by the calendar) reaches the
-    driver.  Returns the last merged day.
+    A day is pending for a month whose stored progress lies before it, or
+    which is not stored.  Spark replaces month partitions one after the other;
+    if a run stops between them, the next one merges what the months left
+    behind still lack, and a month that was lost is rebuilt from ``rows``.
+    Returns the last merged day, None if nothing is stored.
     """
     day = F.to_date("ingested_at")
-    done = merged_through(spark, path)
-    pending = rows if done is None else rows.where(day > F.lit(done))
-    if until is not None:
-        pending = pending.where(day <= F.lit(until))
-    days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for i in range(0, len(days), days_per_merge):
-        lo, hi = days[i], days[min(i + days_per_merge, len(days)) - 1]
-        batch = rows.where(day.between(F.lit(lo), F.lit(hi)))
-        upsert(spark, batch_totals(batch), path, hi)
-        done = hi
-    return done
+    pending = rows.withColumn("__day", day) if until is None else rows.withColumn("__day", day).where(day <= F.lit(until))
+    done = progress(spark, path)
+    table = read_table(spark, path)
+    if done is not None:
+        done = done.withColumnRenamed("month", "__month")
+        pending = pending.join(F.broadcast(done), F.col("month").eqNullSafe(F.col("__month")), "left").where(
+            F.col(PROGRESS).isNull() | (F.col("__day") > F.col(PROGRESS))
+        )
+    delta = pending.groupBy(*KEY).agg(
+        F.sum("downloads").alias("downloads"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.max("__day").alias(PROGRESS),
+    ).checkpoint(eager=True)
+    months = [r[0] for r in delta.select("month").distinct().collect()]  # bounded by the calendar
+    if months:
+        if table is not None:
+            touched = F.col("month").isin([m for m in months if m is not None])
+            if None in months:
+                touched = touched | F.col("month").isNull()
+            delta = _combine(table.where(touched).select(*delta.columns).unionByName(delta))
+        latest = delta.groupBy("month").agg(F.max(PROGRESS).alias(PROGRESS)).withColumnRenamed("month", "__month")
+        merged = delta.drop(PROGRESS).join(F.broadcast(latest), F.col("month").eqNullSafe(F.col("__month"))).drop("__month")
+        (
+            merged.checkpoint(eager=True).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(path)
+        )
+    done = progress(spark, path)
+    return None if done is None else done.agg(F.max(PROGRESS)).first()[0]

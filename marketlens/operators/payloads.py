@@ -43,9 +43,20 @@ ENTRY_COLUMNS = ("endpoint", "fetch_id", "domain", "pos", "raw_date", "date", "v
 OUTCOMES = ("transport_error", "http_error", "error_body", "ok")
 
 
-def parsed_array(body: Column, endpoint: Endpoint) -> Column:
-    """The endpoint's entry array, NULL for a NULL, non-JSON or array-less body."""
-    return F.from_json(body, endpoint.body_schema)[endpoint.array]
+def parsed_array(body: Column, endpoint: Endpoint, as_text: bool = False) -> Column:
+    """The endpoint's entry array, NULL for a NULL, non-JSON or array-less body.
+
+    The body is read as a field with another one behind it, so that text after
+    the JSON makes it invalid.  Only JSON numbers count as numbers; with
+    ``as_text`` any value is read as text.
+    """
+    schema = endpoint.body_schema.replace("double", "string") if as_text else endpoint.body_schema
+    whole = F.from_json(
+        F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')),
+        f"struct<body: {schema}, end: int>",
+        {"allowNonNumericNumbers": "false"},
+    )
+    return F.when(whole["end"] == 1, whole["body"][endpoint.array])
 
 
 def payload_outcome(payloads: DataFrame, endpoint: Endpoint) -> Column:
@@ -73,7 +84,21 @@ def land_entries(payloads: DataFrame, endpoint: Endpoint, keep: tuple[str, ...]
     ``status`` is bad_date, else missing_value, else ok.  Repeated dates stay
     separate rows.  ``keep`` carries extra payload columns along.
     """
-    arr = parsed_array(F.col("body"), endpoint)
+    return _entries(payloads, endpoint, keep, parsed_array(F.col("body"), endpoint))
+
+
+def land_counts(payloads: DataFrame, endpoint: Endpoint, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid entries for sums: a missing or null value counts as 0, and entries with any other non-number are dropped."""
+    body = F.col("body")
+    both = F.arrays_zip(
+        parsed_array(body, endpoint).alias("entry"), parsed_array(body, endpoint, as_text=True).alias("text")
+    )
+    usable = F.filter(both, lambda x: endpoint.value(x["entry"]).isNotNull() | endpoint.value(x["text"]).isNull())
+    entries = _entries(payloads, endpoint, keep, F.transform(usable, lambda x: x["entry"]))
+    return entries.where(F.col("date").isNotNull()).withColumn("value", F.coalesce("value", F.lit(0.0)))
+
+
+def _entries(payloads: DataFrame, endpoint: Endpoint, keep: tuple[str, ...], arr: Column) -> DataFrame:
     exploded = payloads.select(
         F.lit(endpoint.name).alias("endpoint"), "fetch_id", "domain", *keep, F.posexplode(arr).alias("pos", "e")
     )

@@ -14,7 +14,7 @@ def incremental_downloads_merge(
     spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None
 ) -> DataFrame:
     """Merge all pending daily batches of ``app_downloads`` and return the stored totals."""
-    path = out or f"{job_dir(spark, 'incremental_downloads_merge', fresh=True)}/totals"
+    path = out or f"{job_dir(spark, 'incremental_downloads_merge')}/totals"
     merge.merge_batches(spark, scan_table(spark, root, "app_downloads"), path)
     return spark.read.parquet(path).select(*merge.KEY, "downloads", "rows", "last_ingested_at")
 

@@ -46,8 +46,9 @@ def land_payloads(visits: DataFrame, audience: DataFrame, path: str, mode: str =
     is not ok; ``failed_fetches`` the fetches with a non-200 status, an error
     text or an error body.  The default mode replaces the landing.
     """
-    pl.land_all(visits, audience).write.mode(mode).partitionBy("endpoint").parquet(f"{path}/entries")
-    landed = visits.sparkSession.read.parquet(f"{path}/entries")
+    entries = pl.land_all(visits, audience)
+    entries.write.mode(mode).partitionBy("endpoint").parquet(f"{path}/entries")
+    landed = visits.sparkSession.read.schema(entries.schema).parquet(f"{path}/entries")
     landed.where(F.col("status") != "ok").write.mode(mode).parquet(f"{path}/quarantine")
     failed = pl.outcomes_all(visits, audience).where((F.col("outcome") != "ok") | F.col("error").isNotNull())
     failed.write.mode(mode).parquet(f"{path}/failed_fetches")
@@ -144,11 +145,10 @@ def company_traffic_of(visits: DataFrame, companies: DataFrame, window: periods.
     (domain, month) before the company join.
     """
     entries = (
-        pl.land_entries(visits, pl.VISITS)
-        .where(F.col("date").isNotNull())
+        pl.land_counts(visits, pl.VISITS)
         .where(_in_window("date", window))
         .groupBy("domain", F.date_format("date", "yyyy-MM").alias("month"))
-        .agg(F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("total_visits"))
+        .agg(F.sum("value").alias("total_visits"))
     )
     monthly = pl.attach_company(entries, companies).groupBy("month", "company").agg(
         F.sum("total_visits").alias("total_visits")
@@ -184,10 +184,8 @@ def audience_and_visits_of(
         .withColumnRenamed("value", "audience")
     )
     vis = (
-        pl.land_entries(visits, pl.VISITS, keep)
-        .where(F.col("date").isNotNull())
+        pl.land_counts(visits, pl.VISITS, keep)
         .where(_in_window("date", window))
-        .withColumn("value", F.coalesce(F.col("value"), F.lit(0.0)))
         .transform(_latest_valid)
         .withColumnRenamed("value", "total_visits")
     )

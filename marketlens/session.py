@@ -58,14 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_WORK[key]
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Output folder of one job under the shared folder.
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of a job, under the shared folder.
 
-    With ``fresh`` the folder is new for this call (used by jobs whose
-    restart behaviour is part of what they compute); otherwise re-runs
-    share it, so that a re-run replaces its own output.
+    Runs never share a folder: results returned earlier stay readable, also
+    when the same job runs on other tables or a later run fails.
     """
-    path = f"{shared_dir(spark)}/marketlens/{job}"
-    if fresh:
-        path = f"{path}/run-{uuid.uuid4().hex[:12]}"
-    return path
+    return f"{shared_dir(spark)}/marketlens/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,26 @@ CSV_OPTIONS = {
 }
 
 
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder beside ``path``, then put it in the place of ``path``.
+
+    A run that fails leaves the earlier output as it was.  After a successful
+    one the earlier output remains beside the new one as ``_previous-<run>``,
+    which Spark's readers skip.
+    """
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    run = uuid.uuid4().hex[:12]
+    staged, previous = (jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{kind}-{run}") for kind in ("staged", "previous"))
+    write(staged.toString())
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target) and not store.rename(target, previous):
+        raise OSError(f"{path} cannot be replaced")
+    if not store.rename(staged, target):
+        raise OSError(f"{path} cannot be put in place")
+    return path
+
+
 def _flat(df: DataFrame) -> DataFrame:
     """Nested columns as JSON text, since CSV holds only flat values."""
     cols = []
@@ -48,8 +69,7 @@ def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None
         out = out.select(*[F.col(f"`{c}`").alias(headers.get(c, c)) for c in out.columns])
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    return replace_output(df.sparkSession, path, lambda to: out.write.options(**CSV_OPTIONS).csv(to))
 
 
 def read_export(spark, path: str, schema: T.StructType) -> DataFrame:
@@ -83,7 +103,7 @@ def export_extract(df: DataFrame, path: str) -> int:
         for f in df.schema.fields
     ]
     out = df.select(*cols)
-    out.write.mode("overwrite").parquet(path)
+    replace_output(df.sparkSession, path, lambda to: out.write.parquet(to))
     written = df.sparkSession.read.parquet(path).count()
     expected = df.count()
     if written != expected:
@@ -93,11 +113,8 @@ def export_extract(df: DataFrame, path: str) -> int:
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Parquet table replacing what was at ``path``."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+    w = df.write.partitionBy(*partition_by) if partition_by else df.write
+    return replace_output(df.sparkSession, path, w.parquet)
 
 
 def publish_partition(df: DataFrame, path: str, column: str = "stamp") -> str:

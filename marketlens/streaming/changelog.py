@@ -1,27 +1,19 @@
 """Exactly-once sinks for streaming jobs.
 
-``write_batch`` writes a micro-batch to ``<path>/batch_id=<n>``, replacing
-that folder, so a batch replayed after a failure rewrites the same rows
-instead of appending them twice; it suits immutable facts.
-
-``upsert_writer`` keeps a table of current values: each micro-batch's
-updated aggregates (absolute values, not deltas) replace their keys, and
-only the partitions they touch are rewritten.  Replaying a batch writes the
-same values again, so it is idempotent too, and the table stays as large as
-the number of keys.
+Each micro-batch has its own folder, ``<path>/batch_id=<n>``, and replaces only
+that.  A batch replayed after a failure writes the same rows again, and no
+earlier batch is ever touched, so a stop at any point loses nothing.  It suits
+facts as well as running totals, whose current value is that of the latest
+batch holding the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from marketlens.session import shared_dir
+from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -29,26 +21,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def upsert_writer(path: str, key: Sequence[str], partition: str) -> Callable[[DataFrame, int], None]:
-    """Replace the batch's keys in the table at ``path`` (partitioned by ``partition``)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        shared_dir(spark)
-        try:
-            table = spark.read.parquet(path)
-        except AnalysisException:
-            table = None
-        merged = batch
-        if table is not None:
-            parts = batch.select(partition).distinct()
-            keys = batch.select(*[F.col(k).alias(f"__{k}") for k in key])
-            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
-            kept = table.join(parts, partition, "left_semi").join(keys, same, "left_anti").select(*batch.columns)
-            merged = kept.unionByName(batch).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-
-    return write
+def latest_values(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Current totals: per key, the row of the latest batch that updated it."""
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+    values = [c for c in schema.names if c not in key]
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*[F.col(f"latest.{c}").alias(c) if c in values else F.col(c) for c in schema.names])
 
 
 def run_to_end(query_builder):

@@ -3,8 +3,8 @@
 Both streams aggregate without a watermark: a late row, however late,
 updates its own key.  State is keyed by (month, company) or (date, brand,
 store), which grows with the calendar and the company list, not with the
-rows.  Updated totals are upserted into a month-partitioned table
-every micro-batch, and progress lives in the checkpoint.
+rows.  Every micro-batch publishes the totals it updated, and progress lives in
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -47,9 +47,9 @@ def read_arrivals(spark: SparkSession, source: str, schema: T.StructType, files_
 
 
 def publish_totals(
-    totals: DataFrame, out: str, checkpoint: str, name: str, key, partition: str, available_now: bool = True
+    totals: DataFrame, out: str, checkpoint: str, name: str, available_now: bool = True
 ):
-    """Upsert updated totals into the table at ``out`` each micro-batch.
+    """Publish updated totals below ``out`` each micro-batch; see ``changelog.latest_values`` for reading them.
 
     With ``available_now`` the query processes what has arrived and returns
     when done; otherwise it keeps running and the started query is returned.
@@ -58,7 +58,7 @@ def publish_totals(
         totals.writeStream.outputMode("update")
         .queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog.upsert_writer(out, key, partition))
+        .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, out, batch_id))
     )
     if available_now:
         return changelog.run_to_end(builder)
@@ -67,13 +67,13 @@ def publish_totals(
 
 def downloads_stream_totals_of(spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_batch: int = 8) -> DataFrame:
     stream = read_arrivals(spark, source, schema, files_per_batch)
-    publish_totals(downloads_totals(stream), f"{base}/totals", f"{base}/checkpoint", "downloads_stream_totals",
-                   DOWNLOAD_KEY, "month")
-    return spark.read.parquet(f"{base}/totals").select("month", "company", "downloads", "rows")
+    totals = downloads_totals(stream)
+    publish_totals(totals, f"{base}/totals", f"{base}/checkpoint", "downloads_stream_totals")
+    return changelog.latest_values(spark, f"{base}/totals", DOWNLOAD_KEY, totals.schema)
 
 
 def ratings_shard_stream_of(spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
     stream = read_arrivals(spark, source, schema, files_per_batch)
-    totals = rating_totals(stream).withColumn("month", F.trunc("date", "MM"))
-    publish_totals(totals, f"{base}/totals", f"{base}/checkpoint", "ratings_shard_stream", RATING_KEY, "month")
-    return spark.read.parquet(f"{base}/totals").select("date", "brand", "store", *STAR_COLUMNS, "rows")
+    totals = rating_totals(stream)
+    publish_totals(totals, f"{base}/totals", f"{base}/checkpoint", "ratings_shard_stream")
+    return changelog.latest_values(spark, f"{base}/totals", RATING_KEY, totals.schema)

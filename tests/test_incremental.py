@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from marketlens.operators import merge
 from marketlens.plans import incremental
@@ -14,13 +15,26 @@ def test_merge_equals_full_aggregation(spark, sf, duck, scratch):
 def test_restart_and_rerun_do_not_double_count(spark, sf, duck, scratch):
     rows = scan_table(spark, sf, "app_downloads")
     path = f"{scratch}/t"
-    first = merge.merge_batches(spark, rows, path, days_per_merge=200, until=dt.date(2024, 1, 31))
+    first = merge.merge_batches(spark, rows, path, until=dt.date(2024, 1, 31))
     assert first <= dt.date(2024, 1, 31)
-    again = merge.merge_batches(spark, rows, path, days_per_merge=200, until=dt.date(2024, 1, 31))
+    again = merge.merge_batches(spark, rows, path, until=dt.date(2024, 1, 31))
     assert again == first
     before = sorted(spark_rows(spark.read.parquet(path)), key=repr)
-    merge.merge_batches(spark, rows, path, days_per_merge=200, until=first)
+    merge.merge_batches(spark, rows, path, until=first)
     assert sorted(spark_rows(spark.read.parquet(path)), key=repr) == before
-    merge.merge_batches(spark, rows, path, days_per_merge=300)
+    merge.merge_batches(spark, rows, path)
     back = spark.read.parquet(path).select(*merge.KEY, "downloads", "rows", "last_ingested_at")
     assert_same_rows(back, duck, incremental.INCREMENTAL_DOWNLOADS_MERGE_SQL)
+
+
+def test_merge_stopped_between_two_months(spark, sf, duck, scratch):
+    """One month still has its old partition and another has none, as when the files were being replaced."""
+    rows = scan_table(spark, sf, "app_downloads")
+    merge.merge_batches(spark, rows, f"{scratch}/old", until=dt.date(2024, 6, 30))
+    merge.merge_batches(spark, rows, f"{scratch}/t")
+    os.rename(f"{scratch}/t/month=2024-01", f"{scratch}/aside-1")
+    os.rename(f"{scratch}/old/month=2024-01", f"{scratch}/t/month=2024-01")
+    os.rename(f"{scratch}/t/month=2024-03", f"{scratch}/aside-2")
+    merge.merge_batches(spark, rows, f"{scratch}/t")
+    back = spark.read.parquet(f"{scratch}/t").select(*merge.KEY, "downloads", "rows", "last_ingested_at")
+    assert_same_rows(back, duck, incremental.INCREMENTAL_DOWNLOADS_MERGE_SQL)
