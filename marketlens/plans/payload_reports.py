@@ -58,8 +58,9 @@ def land_payloads(visits: DataFrame, audience: DataFrame, path: str, mode: str =
 def payload_landing(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
     """Land both payload tables and return the landed entries."""
     path = out or job_dir(spark, "payload_landing")
-    land_payloads(*_payloads(spark, root), path)
-    return spark.read.parquet(f"{path}/entries").select(*pl.ENTRY_COLUMNS)
+    payloads = _payloads(spark, root)
+    land_payloads(*payloads, path)
+    return spark.read.schema(pl.land_all(*payloads).schema).parquet(f"{path}/entries").select(*pl.ENTRY_COLUMNS)
 
 
 def fetch_status_summary(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:

@@ -45,7 +45,7 @@ def refresh_sources(
         return t if projects is None else t.where(F.col("project").isin(list(projects)))
 
     files, workbooks, entries, jobs = table("export_files"), table("workbooks"), table("catalog_entries"), table("report_jobs")
-    template, current = cat.split_catalogs(entries)
+    template, _ = cat.split_catalogs(entries)
 
     # typed extracts
     parsed = files.withColumn("records", csv_records("content")).where(
@@ -60,29 +60,42 @@ def refresh_sources(
     stored = spark.read.parquet(f"{base}/stored_catalog")
     write_table(catalog_reports.snapshot_catalog_of(files, run.salt), f"{base}/new_catalog")
     new_catalog = spark.read.parquet(f"{base}/new_catalog")
-    differences = cat.reconcile_entries(entries.where(F.col("catalog").isin("template", "current")))
+    used_in = template.groupBy("project", "dataset").agg(F.max("twb_file").alias("twb_file"))
+    old = stored.join(used_in, ["project", "dataset"], "left")
+    new = (
+        new_catalog.where(F.col("stamp") == F.col("report_stamp"))
+        .groupBy("project", "dataset")
+        .agg(F.max_by(F.struct(*cat.ID_FIELDS), "file_id").alias("v"))
+        .select("project", "dataset", "v.*")
+    )
+    differences = cat.reconcile_keys(old, new)
 
     # rebinding
-    rules = doc.rule_arrays(cat.change_map(template, current))
+    rules = doc.rule_arrays(cat.change_map(old, new))
     docs = workbooks.join(rules, F.col("path") == F.col("twb_file"))
     if dry_run:
         rebound = doc.count_hits(docs).where(F.col("__c.old_hits") > 0)
+        updated = workbooks
     else:
         write_table(doc.replace_all(docs).select("workbook_id", "project", "path", "hits", "xml"), f"{base}/rebind")
         rebound = spark.read.parquet(f"{base}/rebind").where(F.col("hits") > 0)
-        write_table(rebound.select("workbook_id", "path", "xml"), f"{base}/rebind_documents")
+        new_text = rebound.select("workbook_id", F.col("xml").alias("new_xml"))
+        updated = workbooks.join(new_text, "workbook_id", "left").withColumn("xml", F.coalesce("new_xml", "xml"))
 
-    # month roll-forward
+    # month roll-forward of the rebound documents
     ctx = periods.report_context(run.stamp)
     # parsed once for both roll-forwards (persisted, so the XML is not parsed twice)
-    tree = doc.parse_workbooks(workbooks, keep=("workbook_id", "project")).persist()
+    tree = doc.parse_workbooks(updated, keep=("workbook_id", "project")).persist()
     filters = doc.roll_filters(tree, [periods.ym(m) for m in ctx.last_months], keep=("workbook_id", "project"))
     axes = doc.roll_axes(tree, ctx.axis_origin_text, keep=("workbook_id", "project"))
     write_table(filters, f"{base}/filters")
     write_table(axes, f"{base}/axes")
     filters, axes = spark.read.parquet(f"{base}/filters"), spark.read.parquet(f"{base}/axes")
     if not dry_run:
-        document_reports.write_rolled(workbooks, filters, axes, f"{base}/rolled")
+        document_reports.write_rolled(updated, filters, axes, f"{base}/rolled")
+        rolled = spark.read.parquet(f"{base}/rolled/documents")
+        only_rebound = rebound.select("workbook_id", "path", "xml").join(rolled, "workbook_id", "left_anti")
+        write_table(rolled.unionByName(only_rebound), f"{base}/documents")
 
     steps = [
         _per_project(extracts, "typed_extracts"),

@@ -8,3 +8,17 @@ def test_refresh_reports_every_step(spark, sf, scratch):
     assert all(r.items > 0 for r in rows)
     dry = refresh.refresh_sources(spark, sf, out=f"{scratch}/dry", dry_run=True, projects=("hotels_emea_00001",)).collect()
     assert {r.project for r in dry} == {"hotels_emea_00001"}
+
+
+def test_steps_build_on_each_other(spark, sf, scratch):
+    """A refreshed document holds the identifiers of the new catalog and its months are rolled forward."""
+    refresh.refresh_sources(spark, sf, out=scratch)
+    documents = {r.workbook_id: r.xml for r in spark.read.parquet(f"{scratch}/documents").collect()}
+    rebound = {r.workbook_id: r.xml for r in spark.read.parquet(f"{scratch}/rebind").where("hits > 0").collect()}
+    new_ids = {r.object_id for r in spark.read.parquet(f"{scratch}/new_catalog").where("stamp = report_stamp").collect()}
+    rolled = {r.workbook_id for r in spark.read.parquet(f"{scratch}/filters").where("changed").collect()}
+    assert rebound.keys() <= documents.keys()
+    assert rebound.keys() & rolled
+    for workbook in rebound:
+        assert any(i in documents[workbook] for i in new_ids)
+    assert any(documents[w] != rebound[w] for w in rebound.keys() & rolled)
