@@ -61,7 +61,7 @@ def minimax_cuts(sums: list[int], lo: int, hi: int, shards: int) -> list[int]:
             left, right = min(options, key=worst) if shards > 1 else (0, 0)
             before = minimax_cuts(sums, lo, largest, left) if left else []
             after = minimax_cuts(sums, largest + 1, hi, right) if right else []
-            return before + [largest + 1] + after
+            return before + [largest + 1 if after else hi] + after
     ends = greedy_cuts(sums, lo, hi, capacity)
     return ends + [hi] * (shards - len(ends))
 
