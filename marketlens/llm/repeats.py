@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import id_of, packed, settled, text_of
 from marketlens.llm.words import mix, text_blocks
 
-GRAM = 16
+GRAM = 64
 SHARD_BYTES, GROUP_BYTES = 1 << 19, 6 << 20
 ANCHORS = "ident long, text_hash long, place long, anchor long, fragment long, first long, size int"
 FRAGMENTS = "anchor long, ident long, text_hash long, first long, copies long, body binary"
