@@ -4,7 +4,8 @@ Suffixes are first divided so that equal passages meet: every run of ``length``
 bytes names an anchor, the least hash of the short strings in it, and runs can
 only be equal if their anchors are.  Around each anchor lies a fragment with all
 runs that hold it.  Equal fragments are folded into one with a count; where an
-anchor has several different fragments, their suffixes decide.  These fragments
+anchor has several different fragments, each is cut down to what it may share
+with another, and the suffixes of what is left decide.  These fragments
 are sorted in small shards, and the shards' transforms are merged: starting
 from an arbitrary interleaving, each step reorders it by the letters in front of
 the suffixes, so that after enough steps it is sorted to the full length and
@@ -26,7 +27,7 @@ from marketlens.llm.words import mix, text_blocks
 GRAM = 64
 SHARD_BYTES, GROUP_BYTES = 1 << 19, 6 << 20
 ANCHORS = "ident long, text_hash long, place long, anchor long, fragment long, first long, size int"
-FRAGMENTS = "anchor long, ident long, text_hash long, first long, copies long, body binary"
+FRAGMENTS = "anchor long, ident long, text_hash long, first long, before long, copies long, body binary"
 SPANS = "ident long, text_hash long, first long, last long"
 
 
@@ -115,55 +116,92 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     "ident": pa.repeat(batch["ident"][row], len(wanted)),
                     "text_hash": pa.repeat(batch["text_hash"][row], len(wanted)),
                     "first": first,
+                    "before": wanted.field("before"),
                     "copies": wanted.field("copies"),
                     "body": pa.array([body[a : a + n] for a, n in zip(first.to_pylist(), size)], pa.binary()),
                 }
             )
 
 
+def _reach(anchor: np.ndarray, sides: list[bytes], length: int) -> np.ndarray:
+    """How many letters each string has in common with the most similar one of the same anchor."""
+    strings = np.array(sides, f"S{length}").view(np.uint8).reshape(len(sides), length)
+    rows = np.concatenate([anchor.astype(">i8").view(np.uint8).reshape(-1, 8), strings], axis=1)
+    order = np.argsort(rows.view(f"S{length + 8}").ravel())
+    differ = rows[order[1:]] != rows[order[:-1]]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), length + 8) - 8
+    out = np.empty(len(sides), np.int64)
+    out[order] = np.maximum(np.append(common, 0), np.insert(common, 0, 0)).clip(0)
+    return out
+
+
+def trimmed(table: pa.Table, length: int) -> pa.Table:
+    """Cut fragments down to the letters around the anchor that another fragment may share.
+
+    A common run holds the anchor, so it ends where the most similar text on either side does.
+    Fragments with fewer than ``length`` such letters share no run and are left out.
+    """
+    bodies, before = table["body"].to_pylist(), table["before"].to_numpy()
+    anchor, sizes = table["anchor"].to_numpy(), np.array([len(body) for body in bodies])
+    ahead = _reach(anchor, [body[at : at + length] for body, at in zip(bodies, before)], length)
+    back = _reach(anchor, [body[:at][::-1] for body, at in zip(bodies, before)], length)
+    start, end = before - np.minimum(back, before), np.minimum(before + ahead, sizes)
+    rows = np.flatnonzero(end - start >= length)
+    return table.select(["ident", "text_hash", "copies"]).take(rows).append_column(
+        "first", pa.array(table["first"].to_numpy()[rows] + start[rows])
+    ).append_column("body", pa.array([bodies[i][start[i] : end[i]] for i in rows], pa.binary()))
+
+
+def _eight_letters(codes: np.ndarray) -> np.ndarray:
+    """The eight letters from each place on as one number; the text ends eight letters early."""
+    out = np.zeros(len(codes) - 8, np.uint64)
+    for i in range(8):
+        out = (out << np.uint64(8)) | codes[i : i + len(out)]
+    return out
+
+
 def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
     """Suffixes of a shard, sorted by at least their first ``length`` letters, by doubling what is compared."""
     size = len(codes)
-    wide = np.concatenate([codes, np.zeros(8, np.uint8)]).astype(np.uint64)
-    key = np.zeros(size, np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | wide[i : i + size]
+    key = _eight_letters(np.concatenate([codes, np.zeros(8, np.uint8)]))
     compared = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
         if compared >= length or rank.max() == size:
             return order
         later = np.concatenate([rank[compared:], np.zeros(min(compared, size), np.int64)])
-        key = (rank * (size + 1) + later[:size]).astype(np.uint64)
+        key = rank * (size + 1) + later[:size]
         compared *= 2
 
 
 def merged_order(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge the sorted suffixes of all shards without sorting them again.
 
-    Each shard ends with blanks (code 0).  Returns the places of the suffixes, counted over all
+    Each shard ends with a blank (code 0).  Returns the places of the suffixes, counted over all
     shards, in merged order, and a number for each that is equal for suffixes
     with a common prefix of ``length`` letters.
     """
-    orders = [suffix_order(codes, length + 8) for codes in shards]
+    orders = [suffix_order(codes, length) for codes in shards]
     starts = np.cumsum([0, *map(len, shards)])
-    # The two letters before each suffix, as one symbol: a step then sorts two letters deeper.
-    before = [(np.roll(c, 2)[o].astype(np.uint16) << np.uint16(8)) | np.roll(c, 1)[o] for c, o in zip(shards, orders)]
+    # The eight letters before each suffix, as one symbol: a step then sorts eight letters deeper.
+    before = np.concatenate([_eight_letters(np.resize(np.roll(c, 8), len(c) + 8))[o] for c, o in zip(shards, orders)])
+    steps = [before & np.uint64((1 << 8 * (length % 8)) - 1)] * (length % 8 > 0) + [before] * (length // 8)
+    low = np.uint64(32)
+    names = {id(step): np.unique(step, return_inverse=True)[1].astype(np.uint64) << low for step in steps}
     shard = np.repeat(np.arange(len(shards), dtype=np.uint8), list(map(len, shards)))
     block = np.zeros(len(shard), np.int32)
-    letters = np.empty(len(shard), np.uint16)
-    for _ in range((length + 1) // 2):
-        for number, symbols in enumerate(before):
-            letters[shard == number] = symbols
-        step = np.argsort(letters, kind="stable")
-        shard, letters, block = shard[step], letters[step], block[step]
+    place, keys = np.arange(len(shard), dtype=np.uint64), np.empty(len(shard), np.uint64)
+    for step in steps:
+        keys[np.argsort(shard, kind="stable")] = names[id(step)]
+        keys = np.sort(keys | place)
+        moved, letters = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), keys >> low
+        shard, block = shard[moved], block[moved]
         block = np.cumsum(np.concatenate([[0], (letters[1:] != letters[:-1]) | (block[1:] != block[:-1])]), dtype=np.int32)
     places = np.empty(len(shard), np.int64)
-    for number, order in enumerate(orders):
-        places[shard == number] = order + starts[number]
+    places[np.argsort(shard, kind="stable")] = np.concatenate([order + start for order, start in zip(orders, starts)])
     return places, block
 
 
@@ -171,6 +209,9 @@ def _repeated_in_group(length: int):
     """Find what the fragments of a group share and return the repeated bytes of those that occur once."""
 
     def compare(table: pa.Table) -> pa.Table:
+        table = trimmed(table, length)
+        if not len(table):
+            return pa.table({name: pa.array([], pa.int64()) for name in ("ident", "text_hash", "first", "last")})
         bodies = table["body"].to_pylist()
         sizes = np.array([len(body) + 1 for body in bodies])
         ends = np.cumsum(sizes)
@@ -259,7 +300,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_
     )
     found = settled(rows.select("ident", "text_hash", "text").mapInArrow(_find_anchors(length), ANCHORS), "anchors")
     key = ["anchor", "fragment"]
-    fragments = found.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct("ident", "text_hash", "first", "size")).alias("at"))
+    fragments = found.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct("ident", "text_hash", "first", "size", (F.col("place") - F.col("first")).alias("before"))).alias("at"))
     fragments = settled(fragments, "fragments")
     groups = fragments.groupBy("anchor").agg(
         F.count("*").alias("kinds"), F.sum("copies").alias("total"), F.sum("at.size").alias("bytes")
@@ -271,7 +312,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_
     wanted = (
         fragments.join(open_groups.select("anchor"), "anchor")
         .groupBy(F.col("at.ident").alias("ident"), F.col("at.text_hash").alias("text_hash"))
-        .agg(F.collect_list(F.struct("anchor", "at.first", "at.size", "copies")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "at.first", "at.size", "at.before", "copies")).alias("wanted"))
     )
     distinct = rows.select("ident", "text_hash", "text")
     bodies = distinct.join(wanted.hint("shuffle_hash"), ["ident", "text_hash"]).mapInArrow(_cut_fragments, FRAGMENTS)
