@@ -199,6 +199,14 @@ class Network:
         gates = self.gates(self.inputs(words))
         return np.concatenate([self.logits(gates, start[i : i + 2048], size[i : i + 2048]) for i in range(0, len(start), 2048)])
 
+    def read_some(self, words: Words, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The logits of the given windows alone."""
+        out = np.empty(len(start), np.float32)
+        for i in range(0, len(start), 2048):
+            part, first = _take(words, start[i : i + 2048], size[i : i + 2048])
+            out[i : i + 2048] = self.logits(self.gates(self.inputs(part)), first, size[i : i + 2048])
+        return out
+
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The score of each text, that of its most toxic window."""
         words = read_words(data, offsets)
@@ -243,8 +251,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 25
     for step in range(steps if len(toxic) and len(clean) else 0):
         if step in (steps // 3, 2 * steps // 3):
             every = np.flatnonzero((size > 0) & ~held[text] & (label == 1))
-            logits = np.concatenate([network.read(part) for part in parts])
-            order = np.lexsort((-logits[every], text[every]))
+            order = np.lexsort((-network.read_some(words, start[every], size[every]), text[every]))
             _, first, count = np.unique(text[every], return_index=True, return_counts=True)
             place = np.arange(len(every)) - np.repeat(first, count)
             toxic = every[order[place < np.repeat((count + 1) // 2, count)]]
@@ -254,9 +261,10 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 25
         for k, grad in grads.items():
             squares[k] += grad * grad
             network.weights[k] -= np.float32(rate) * grad / np.sqrt(squares[k])
-    worst = worst_windows(np.concatenate([network.read(part) for part in parts]), text)
     judged = held if 5 <= labels[held].sum() < held.sum() else np.ones(len(labels), bool)
-    network.slope, network.shift = _logistic(worst[judged].astype(np.float64), labels[judged].astype(np.float64))
+    chosen = np.flatnonzero(judged[text])
+    worst = worst_windows(network.read_some(words, start[chosen], size[chosen]), np.cumsum(judged)[text[chosen]] - 1)
+    network.slope, network.shift = _logistic(worst.astype(np.float64), labels[judged].astype(np.float64))
     return network
 
 
