@@ -43,7 +43,7 @@ def snapshot_name_col(pattern: Column, stamp: str | Column, extension: str = ".c
 
 def pattern_dataset(pattern: Column) -> Column:
     """Dataset a pattern names: a leading ``yyyymm_`` removed, else the date tokens."""
-    return F.when(pattern.startswith("yyyymm_"), F.substring(pattern, 8, 1 << 20)).otherwise(
+    return F.when(pattern.startswith("yyyymm_"), F.substring(pattern, F.lit(8), F.length(pattern))).otherwise(
         _strip_date_tokens(pattern)
     )
 

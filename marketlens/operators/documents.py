@@ -1,7 +1,7 @@
 """Workbook documents: XML extraction, month roll-forward and text rewriting.
 
-Documents are parsed with ``from_xml`` against a fixed schema, so parsing
-and every decision stay in the JVM; a document that is not well formed
+Documents are parsed with ``from_xml`` against a fixed schema, and every
+decision about them is a Spark expression; a document that is not well formed
 carries a corrupt-record marker and yields no rows.  Rewrites of the text
 are folds of ``replace`` over rule arrays, one row per document, so a
 document is never copied once per rule.
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.xml_text import roll_document, well_formed
+
 CORRUPT = "_corrupt_record"
 
 _GROUPFILTER = "struct<_function: string, _level: string, _member: string>"
@@ -34,10 +36,19 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "igno
 
 
 def parse_workbooks(workbooks: DataFrame, keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
-    """``keep`` columns plus ``doc`` (the parsed tree) and ``well_formed``."""
+    """``keep`` columns plus ``doc`` (the parsed tree) and ``well_formed``.
+
+    Spark's parser stops after the root element; a second check covers what
+    follows it.
+    """
+
+    @F.pandas_udf("boolean")
+    def whole(xml: pd.Series) -> pd.Series:
+        return xml.map(well_formed).astype(bool)
+
     doc = F.from_xml(F.col("xml"), WORKBOOK_SCHEMA, XML_OPTIONS)
-    parsed = workbooks.select(*keep, doc.alias("doc"))
-    return parsed.withColumn("well_formed", F.col(f"doc.{CORRUPT}").isNull())
+    parsed = workbooks.select(*keep, doc.alias("doc"), whole("xml").alias("whole"))
+    return parsed.select(*keep, "doc", (F.col(f"doc.{CORRUPT}").isNull() & F.col("whole")).alias("well_formed"))
 
 
 def well_formed_only(parsed: DataFrame) -> DataFrame:
@@ -238,56 +249,18 @@ def count_hits(docs: DataFrame, text: str = "xml", rules: str = "rules") -> Data
 # Writing rolled documents --------------------------------------------------------
 
 
-def _apply_changes(xml: str, filters, axes) -> str:
-    """Apply computed filter and axis changes to one document (tree edit, small helper)."""
-    import xml.etree.ElementTree as ET
-
-    root = ET.fromstring(xml)
-    holder = root.find("worksheets")
-    sheets = [] if holder is None else holder.findall("worksheet")
-    for ch in filters if filters is not None else []:
-        ws = sheets[ch["ws_pos"]] if ch["ws_pos"] < len(sheets) else None
-        view = ws.find("table/view") if ws is not None else None
-        if view is None:
-            continue
-        flt = view.findall("filter")[ch["filter_pos"]]
-        union = next((g for g in flt.findall("groupfilter") if g.get("function") == "union"), None)
-        parent = union if union is not None else flt
-        old = [g for g in parent.findall("groupfilter") if g.get("member") is not None]
-        level = next((g.get("level") for g in old if ":month:" in (g.get("level") or "")), None)
-        by_member = {}
-        for g in old:
-            by_member.setdefault(g.get("member"), g)
-            parent.remove(g)
-        for m in ch["new_members"]:
-            g = by_member.get(m)
-            if g is None or ":month:" in (g.get("level") or ""):
-                g = ET.Element("groupfilter", {"function": "member", "level": level, "member": m})
-            parent.append(g)
-    for ch in axes if axes is not None else []:
-        ws = sheets[ch["ws_pos"]] if ch["ws_pos"] < len(sheets) else None
-        style = ws.find("table/style") if ws is not None else None
-        if style is None:
-            continue
-        rule = style.findall("style-rule")[ch["rule_pos"]]
-        rule.find("encoding").set("major-origin", ch["new_origin"])
-    body = ET.tostring(root, encoding="unicode")
-    head = xml[: xml.index("?>") + 2] if xml.lstrip().startswith("<?xml") else ""
-    return f"{head}\n{body}" if head else body
-
-
 def rewrite_documents(docs: DataFrame) -> DataFrame:
     """New ``xml`` for rows holding ``filters`` and ``axes`` change arrays.
 
     Changes address worksheets by position (``ws_pos``), filters and style
     rules by their position in the worksheet.
 
-    Each document is edited in a Python worker as one small tree operation;
-    the changes themselves were decided in Spark.
+    Each document is edited as text in a Python worker, so that all else in it
+    stays as it was; the changes themselves were decided in Spark.
     """
 
     @F.pandas_udf("string")
     def apply(xml: pd.Series, filters: pd.Series, axes: pd.Series) -> pd.Series:
-        return pd.Series([_apply_changes(x, f, a) for x, f, a in zip(xml, filters, axes)])
+        return pd.Series([roll_document(x, f, a) for x, f, a in zip(xml, filters, axes)])
 
     return docs.withColumn("xml", apply("xml", "filters", "axes"))
