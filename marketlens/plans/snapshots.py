@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.operators import coercion
 from marketlens.operators.csv_text import csv_records, csv_shape
@@ -99,7 +100,8 @@ def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, parallel: i
     spark = parsed.sparkSession
     if not layouts:
         return spark.createDataFrame([], "file_id bigint, rows bigint")
-    def write(n: int, layout: str) -> None:
+
+    def write(n: int, layout: str) -> StructType:
         cols = json.loads(layout)
         names = extract_column_names([c["column_name"] for c in cols])
         rows = parsed.where(F.col("layout") == layout).where(F.size("records") > 1)
@@ -112,12 +114,13 @@ def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, parallel: i
             ],
         )
         typed.write.mode("overwrite").partitionBy("file_id").parquet(f"{path}/layout={n}")
+        return typed.schema
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(write, range(len(layouts)), layouts))
+        written = list(pool.map(write, range(len(layouts)), layouts))
     counts = None
-    for n in range(len(layouts)):
-        c = spark.read.parquet(f"{path}/layout={n}").groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    for n, schema in enumerate(written):  # a layout of files without data rows has no Parquet file to tell its schema
+        c = spark.read.schema(schema).parquet(f"{path}/layout={n}").groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
 

@@ -133,3 +133,13 @@ def test_extract_of_awkward_header(spark, scratch):
     assert [(r.file_id, r.rows) for r in written] == [(1, 2)]
     back = spark.read.parquet(f"{scratch}/x/layout=0")
     assert dict(back.dtypes)["date"] == "date" and dict(back.dtypes)["a"] == "bigint"
+
+
+def test_files_with_only_a_header_have_an_extract_without_rows(spark, scratch):
+    # made-up files for the test
+    from marketlens.operators.csv_text import csv_records
+
+    files = spark.createDataFrame([(1, "/p/a.csv", "a,b\n"), (2, "/p/b.csv", "c\n1\n")], "file_id bigint, path string, content string")
+    parsed = files.withColumn("records", csv_records("content"))
+    written = snapshots.write_extracts(parsed, snapshots.extract_schemas(parsed), f"{scratch}/header-only").collect()
+    assert [(r.file_id, r.rows) for r in written] == [(2, 1)]
