@@ -180,7 +180,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     hashed = rows.withColumn("text_hash", F.xxhash64("text"))
     signed = settled(hashed.mapInArrow(_sign(width), SIGNATURE), "signatures")
     comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = comparable.groupBy("s1", "s2").agg(F.min("doc_id").alias("node"))
+    # Written first, so that Spark can split the join where one text has very many copies.
+    classes = settled(comparable.groupBy("s1", "s2").agg(F.min("doc_id").alias("node")), "set-classes")
     members = comparable.select("doc_id", "s1", "s2").join(classes, ["s1", "s2"])
     nodes = comparable.join(classes.withColumnRenamed("node", "doc_id"), ["s1", "s2", "doc_id"]).dropDuplicates(
         ["s1", "s2", "doc_id"]
