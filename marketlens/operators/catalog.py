@@ -105,7 +105,7 @@ def change_map(template: DataFrame, current: DataFrame, fields: Sequence[str] =
 
     For datasets on both sides whose template row names a workbook file,
     each field that is non-NULL on both sides and differs gives a pair;
-    pairs are ordered by dataset, then field order, and numbered per file.
+    pairs are ordered by dataset, field order and values, and numbered per file.
     """
     t = template.where(F.col("twb_file").isNotNull() & (F.col("twb_file") != "")).select(
         "project", "dataset", "twb_file", *[F.col(f).alias(f"old_{f}") for f in fields]
@@ -122,7 +122,7 @@ def change_map(template: DataFrame, current: DataFrame, fields: Sequence[str] =
     first = changed.groupBy("twb_file", "old", "new").agg(
         F.min(F.struct("dataset", "fidx", "project", "field")).alias("f")
     )
-    w = Window.partitionBy("twb_file").orderBy("f.dataset", "f.fidx")
+    w = Window.partitionBy("twb_file").orderBy("f.dataset", "f.fidx", "old", "new")
     return first.select(
         "twb_file", F.row_number().over(w).cast("int").alias("ord"), "f.project", "f.dataset", "f.field", "old", "new"
     )

@@ -90,15 +90,22 @@ def identifier_resolution(spark: SparkSession, root: str, run: ReportRun = CURRE
     return r.select("workbook_id", "pos", "caption", "federated_name", "textscan_name", "object_id")
 
 
-def extract_catalog(workbooks: DataFrame, jobs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Expected sources with resolved ids, upserted newest-wins into ``stored``.
+def found_sources(workbooks: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Expected sources with resolved ids and, as ``twb_file``, the path of the workbook that holds each."""
+    paths = workbooks.select("workbook_id", F.col("path").alias("twb_file"))
+    return resolved_sources(workbooks, jobs).join(paths, "workbook_id").select(
+        "project", "dataset", *cat.ID_FIELDS, "twb_file", "pos"
+    )
+
+
+def merge_found(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """``found`` sources upserted newest-wins into ``stored``.
 
     Candidates of one (project, dataset) are compared with the stored row;
     among them the last by (path, position) is taken.
     """
-    found = resolved_sources(workbooks, jobs).join(workbooks.select("workbook_id", "path"), "workbook_id")
     newest = found.groupBy("project", "dataset").agg(
-        F.max_by(F.struct(*cat.ID_FIELDS), F.struct("path", "pos")).alias("v")
+        F.max_by(F.struct(*cat.ID_FIELDS), F.struct("twb_file", "pos")).alias("v")
     ).select("project", "dataset", "v.*")
     return cat.upsert_newest(stored, newest)
 
@@ -111,7 +118,7 @@ def workbook_catalog_extraction(spark: SparkSession, root: str, run: ReportRun =
     catalog replaces the stored one.
     """
     stored, _ = cat.split_catalogs(scan_table(spark, root, "catalog_entries"))
-    merged = extract_catalog(scan_table(spark, root, "workbooks"), scan_table(spark, root, "report_jobs"), stored)
+    merged = merge_found(found_sources(scan_table(spark, root, "workbooks"), scan_table(spark, root, "report_jobs")), stored)
     path = out or job_dir(spark, "workbook_catalog_extraction")
     write_table(merged, f"{path}/catalog")
     return spark.read.parquet(f"{path}/catalog")

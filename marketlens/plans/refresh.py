@@ -29,6 +29,19 @@ def _per_project(df: DataFrame, step: str) -> DataFrame:
     return df.groupBy("project").agg(F.count(F.lit(1)).alias("items")).select(F.lit(step).alias("step"), "project", "items")
 
 
+def bindings(found: DataFrame, template: DataFrame, stored: DataFrame) -> DataFrame:
+    """The identifiers to replace in each workbook: a row per source and workbook that uses it.
+
+    A workbook holds the identifiers found in it.  One that the template names
+    may also hold those of the template or, where a newer source took their
+    place in the stored catalog, the newer ones.
+    """
+    columns = ["project", "dataset", *cat.ID_FIELDS, "twb_file"]
+    named = template.select("project", "dataset", "twb_file").distinct()
+    newer = stored.where(F.col("source") == "incoming").distinct().join(named, ["project", "dataset"])
+    return found.select(columns).unionByName(template.select(columns)).unionByName(newer.select(columns)).distinct()
+
+
 def refresh_sources(
     spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None,
     projects: tuple[str, ...] | None = None, dry_run: bool = False,
@@ -56,22 +69,22 @@ def refresh_sources(
     extracts = schemas.select("file_id").distinct().join(files.select("file_id", "project"), "file_id")
 
     # catalogs
-    write_table(document_reports.extract_catalog(workbooks, jobs, template), f"{base}/stored_catalog")
+    write_table(document_reports.found_sources(workbooks, jobs), f"{base}/found_sources")
+    found = spark.read.parquet(f"{base}/found_sources")
+    write_table(document_reports.merge_found(found, template), f"{base}/stored_catalog")
     stored = spark.read.parquet(f"{base}/stored_catalog")
     write_table(catalog_reports.snapshot_catalog_of(files, run.salt), f"{base}/new_catalog")
     new_catalog = spark.read.parquet(f"{base}/new_catalog")
-    used_in = template.groupBy("project", "dataset").agg(F.max("twb_file").alias("twb_file"))
-    old = stored.join(used_in, ["project", "dataset"], "left")
     new = (
         new_catalog.where(F.col("stamp") == F.col("report_stamp"))
         .groupBy("project", "dataset")
         .agg(F.max_by(F.struct(*cat.ID_FIELDS), "file_id").alias("v"))
         .select("project", "dataset", "v.*")
     )
-    differences = cat.reconcile_keys(old, new)
+    differences = cat.reconcile_keys(stored, new)
 
     # rebinding
-    rules = doc.rule_arrays(cat.change_map(old, new))
+    rules = doc.rule_arrays(cat.change_map(bindings(found, template, stored), new))
     docs = workbooks.join(rules, F.col("path") == F.col("twb_file"))
     if dry_run:
         rebound = doc.count_hits(docs).where(F.col("__c.old_hits") > 0)

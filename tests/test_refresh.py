@@ -1,4 +1,7 @@
-from marketlens.plans import refresh
+from pyspark.sql import functions as F
+
+from marketlens.plans import document_reports, refresh
+from marketlens.sources.tables import scan_table, table_path
 
 
 def test_refresh_reports_every_step(spark, sf, scratch):
@@ -22,3 +25,26 @@ def test_steps_build_on_each_other(spark, sf, scratch):
     for workbook in rebound:
         assert any(i in documents[workbook] for i in new_ids)
     assert any(documents[w] != rebound[w] for w in rebound.keys() & rolled)
+
+
+def test_every_workbook_of_a_source_is_rebound(spark, sf, scratch):
+    """One project's workbooks are known from template rows only, the others' from their own sources only."""
+    entries, workbooks, jobs = (scan_table(spark, sf, t) for t in ("catalog_entries", "workbooks", "report_jobs"))
+    found = document_reports.found_sources(workbooks, jobs).persist()
+    named = F.col("project") == "loyalty_latam_00000"
+    template = found.where(named).drop("pos").withColumn("catalog", F.lit("template"))
+    tables = {
+        "catalog_entries": entries.where("catalog = 'current'").unionByName(template, allowMissingColumns=True),
+        "workbooks": workbooks.withColumn("folder", F.when(named, "no label").otherwise(F.col("folder"))),
+        "report_jobs": jobs,
+        "export_files": scan_table(spark, sf, "export_files"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(table_path(f"{scratch}/tables", name))
+    refresh.refresh_sources(spark, f"{scratch}/tables", out=f"{scratch}/out")
+    new = spark.read.parquet(f"{scratch}/out/new_catalog").where("stamp = report_stamp").select("project", "dataset")
+    old_ids = {(r.twb_file, r.object_id) for r in found.join(new, ["project", "dataset"]).where("object_id <> ''").collect()}
+    documents = {r.path: r.xml for r in spark.read.parquet(f"{scratch}/out/rebind").collect()}
+    sources = [r for r in template.groupBy("dataset").agg(F.countDistinct("twb_file").alias("n")).collect() if r.n > 1]
+    assert sources and {path for path, _ in old_ids} <= documents.keys()
+    assert not [path for path, old in old_ids if old in documents[path]]
