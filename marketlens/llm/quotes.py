@@ -1,9 +1,12 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
-Quoted lines carry one mark for each level.  Every line is hashed in a
-normalised form and looked up among the messages' own lines: a quoted line comes
-from the latest earlier message that wrote it.  The message that accounts for
-most of the text quoted at the lowest level is the one replied to.
+Quoted lines carry one mark for each level.  Lines are compared by hashes of a
+normalised form.  All that is quoted at a level is looked up as a whole message
+first, then each run of quoted lines as a part of a message, and only lines of
+runs that no message holds are looked up one by one.  So a signature that many
+messages share does not decide where a longer quote comes from.  Text comes from
+the latest earlier message that wrote it; the message that accounts for most of
+the text quoted at the lowest level is the one replied to.
 """
 
 from __future__ import annotations
@@ -30,11 +33,11 @@ def own_text(text: Column) -> Column:
 
 
 def latest_writer(lines: DataFrame) -> DataFrame:
-    """For each quoted line, the last earlier message that has it as its own.
+    """For each quoted hash (level above 0), the last earlier message that has it as its own (level 0).
 
-    A line may be in very many messages.  They are divided into ranges of ids;
-    a range learns the last writer before it from one row for each range, so no
-    task needs all messages with a common line.
+    A line or text may be in very many messages.  They are divided into ranges
+    of ids; a range learns the last writer before it from one row for each
+    range, so no task needs all messages with a common line.
     """
     lines = lines.withColumn("range", F.floor(F.col("message_id") / BUCKET))
     ranges = lines.groupBy("hash", "range").agg(
@@ -48,20 +51,81 @@ def latest_writer(lines: DataFrame) -> DataFrame:
     return quoted.join(carried, ["hash", "range"]).withColumn("writer", F.coalesce("writer", "carried"))
 
 
+def hashed_lines(messages: DataFrame) -> DataFrame:
+    """(message_id, lines): level, hash and size of every line that is not blank, in order."""
+    hashed = F.transform(
+        F.split(F.coalesce("text", F.lit("")), "\n"),
+        lambda line: F.struct(
+            F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", "")).alias("level"), normal_line(line).alias("line")
+        ),
+    )
+    sized = F.transform(
+        F.filter("hashed", lambda x: x["line"] != ""),
+        lambda x: F.struct(x["level"].alias("level"), F.xxhash64(x["line"]).alias("hash"), F.length(x["line"]).cast("long").alias("size")),
+    )
+    return messages.where("message_id IS NOT NULL").select("message_id", hashed.alias("hashed")).select("message_id", sized.alias("lines"))
+
+
+def whole_texts(lines: DataFrame) -> DataFrame:
+    """(message_id, level, hash, size) of all that a message has at each level."""
+    levels = lines.select("message_id", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
+    part = F.filter("lines", lambda x: x["level"] == F.col("level"))
+    return levels.select("message_id", "level", part.alias("part")).select(
+        "message_id", "level", F.xxhash64("part.hash").alias("hash"), size_of("part").alias("size")
+    )
+
+
+def size_of(part: str) -> Column:
+    return F.aggregate(f"{part}.size", F.lit(0).cast("long"), lambda total, size: total + size)
+
+
+def quoted_runs(lines: DataFrame) -> DataFrame:
+    """(message_id, level, part): the lines of each run of lines quoted at one level."""
+    starts = F.filter(
+        F.sequence(F.lit(1), F.size("lines")),
+        lambda i: (i == 1) | (F.get("lines", i - 1)["level"] != F.get("lines", i - 2)["level"]),
+    )
+    runs = lines.where(F.size("lines") > 0).withColumn("starts", starts)
+    runs = runs.select("message_id", "lines", "starts", F.posexplode("starts").alias("place", "start"))
+    end = F.coalesce(F.get("starts", F.col("place") + 1), F.size("lines") + 1)
+    runs = runs.select("message_id", F.slice("lines", F.col("start"), end - F.col("start")).alias("part"))
+    return runs.select("message_id", F.get("part.level", F.lit(0)).alias("level"), "part").where("level > 0")
+
+
+def own_runs(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """(message_id, hash) of the runs of own lines that begin and are as long as one of ``runs``."""
+    own = lines.select("message_id", F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["hash"]).alias("own"))
+    wanted = runs.select(F.get("part.hash", F.lit(0)).alias("first"), F.size("part").alias("length")).distinct()
+    places = own.select("message_id", F.size("own").alias("count"), F.posexplode("own").alias("place", "first"))
+    places = places.join(wanted, "first").where("place + length <= count")
+    places = places.groupBy("message_id").agg(F.collect_set(F.struct("place", "length")).alias("places"))
+    # Rows sharing an id also share the places, which may lie behind the end of one of them.
+    fitting = F.filter("places", lambda x: x["place"] + x["length"] <= F.size("own"))
+    hashes = F.transform(fitting, lambda x: F.xxhash64(F.slice("own", x["place"] + 1, x["length"])))
+    return own.join(places, "message_id").select("message_id", F.explode(F.array_distinct(hashes)).alias("hash"))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """(message_id, reply_to): the message that each message answers, for those whose quotes were found."""
-    lines = (
-        messages.where("message_id IS NOT NULL")
-        .select("message_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-        .select(
-            "message_id",
-            F.length(F.regexp_replace(F.regexp_extract("line", MARKS, 0), "[^>]", "")).alias("level"),
-            normal_line(F.col("line")).alias("line"),
-        )
-        .where("line <> ''")
-        .select("message_id", "level", F.xxhash64("line").alias("hash"), F.length("line").alias("size"))
-    )
-    found = latest_writer(lines).where("writer IS NOT NULL")
+    lines = settled(hashed_lines(messages), "reply-lines")
+    whole = settled(latest_writer(whole_texts(lines)).select("message_id", "level", "size", "writer"), "reply-texts")
+    found = whole.where("writer IS NOT NULL")
+    # Levels above one that was found whole cannot change the answer.
+    known = F.min(F.when(F.col("writer").isNotNull(), F.col("level")))
+    open_levels = whole.groupBy("message_id").agg(F.min("level").alias("lowest"), known.alias("known"))
+    open_levels = open_levels.where("known IS NULL OR lowest < known").select("message_id", "known")
+    runs = quoted_runs(lines.join(open_levels.select("message_id"), "message_id", "left_semi")).join(open_levels, "message_id")
+    runs = settled(runs.where("known IS NULL OR level < known").drop("known"), "reply-runs")
+    if not runs.isEmpty():
+        quoted = runs.select("message_id", "level", F.xxhash64("part.hash").alias("hash"), size_of("part").alias("size"), "part")
+        own = own_runs(lines, runs).withColumn("level", F.lit(0))
+        parts = settled(latest_writer(quoted.unionByName(own, allowMissingColumns=True)), "reply-parts")
+        single = parts.where("writer IS NULL").select("message_id", "level", F.explode("part").alias("line"))
+        single = single.select("message_id", "level", "line.hash", "line.size")
+        written = lines.select("message_id", F.explode("lines").alias("line")).where("line.level = 0")
+        written = written.select("message_id", "line.level", "line.hash", "line.size").join(single.select("hash"), "hash", "left_semi")
+        for more in (parts, latest_writer(single.unionByName(written))):
+            found = found.unionByName(more.where("writer IS NOT NULL").select(found.columns))
     votes = found.groupBy("message_id", "level", "writer").agg(F.sum("size").alias("size"))
     # The lowest quote level first, then the most text, then the latest message.
     best = F.max(F.struct(-F.col("level"), F.col("size"), F.col("writer").alias("writer")))

@@ -55,6 +55,24 @@ def test_conversations_follow_quotes(spark):
     assert conversations_from_quotes(messages.limit(0)).isEmpty()
 
 
+def test_shared_signature_does_not_move_a_reply(spark):
+    """The messages are made up for the test."""
+    signature = "\n-- \nann of the long department name\nThis message is meant for its recipient only, whoever that is."
+    quoted = lambda text: "> " + text.replace("\n", "\n> ")
+    rows = [
+        (1, "ann", "Lunch?" + signature),
+        (2, "ann", "Dear all,\nthe door is open.\nIt stays so." + signature),
+        (3, "ann", "Something else" + signature),
+        (4, "bob", quoted("Lunch?" + signature) + "\nYes."),
+        (5, "cid", quoted("It stays so." + signature) + "\nGood."),
+        (6, "dee", "> Lunch?\nAt one.\n" + quoted(signature.strip()) + "\nBye."),
+        (7, "eve", "> the door is  open.\n> (cut)\nThanks."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, role string, text string")
+    found = {r.message_id: r.reply_to for r in conversations_from_quotes(messages).collect()}
+    assert found == {1: None, 2: None, 3: None, 4: 1, 5: 2, 6: 1, 7: 2}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(2)
     chain = list(range(40))
