@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import leaks, line_runs, near_duplicates, pieces, toxicity
 from marketlens.llm.queries import TOXIC_FROM, tokenizer_path
-from marketlens.llm.tables import documents, settled
+from marketlens.llm.tables import documents, packed, settled, text_of
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,13 +29,21 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the smallest id.
 
-    Of rows sharing an id one stays; rows without an id all stay.
+    Rows sharing an id are documents of their own unless their texts are alike;
+    rows without an id all stay.
     """
-    groups = near_duplicates.near_duplicate_groups(docs, width=5, percent=80)
-    copies = groups.where("NOT kept").select(F.col("doc_id").alias("copy")).distinct()
-    apart = F.when(F.col("doc.doc_id").isNull(), F.monotonically_increasing_id())
-    rows = docs.select(F.struct("*").alias("doc")).select("doc", F.col("doc.doc_id").alias("id"), apart.alias("apart"))
-    return rows.join(copies, F.col("id") == F.col("copy"), "left_anti").dropDuplicates(["id", "apart"]).select("doc.*")
+    rows = packed(docs).withColumn("hash", F.xxhash64(text_of()))
+    texts = rows.where("doc.doc_id IS NOT NULL").select(F.col("doc.doc_id").alias("id"), "hash").distinct()
+    # Numbers that ascend with the id, one for each text under it.
+    keys = settled(texts.orderBy("id", "hash").withColumn("key", F.monotonically_increasing_id()), "text-keys")
+    keys = keys.withColumnRenamed("hash", "text_hash")
+    same = (F.col("doc.doc_id") == F.col("id")) & (F.col("hash") == F.col("text_hash"))
+    rows = settled(rows.join(keys, same, "left").select("doc", "key"), "keyed-documents")
+    keyed = rows.select(F.col("key").alias("doc_id"), F.col("doc.text").alias("text"))
+    groups = near_duplicates.near_duplicate_groups(keyed, width=5, percent=80)
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias("key")).distinct()
+    rows = rows.withColumn("apart", F.when(F.col("key").isNull(), F.monotonically_increasing_id()))
+    return rows.join(copies, "key", "left_anti").dropDuplicates(["key", "apart"]).select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_copies
 from marketlens.llm.leaks import leaked_items, without_leaks
 from marketlens.llm.line_runs import drop_repeated_lines
 from marketlens.llm.near_duplicates import near_duplicate_groups
@@ -19,7 +20,7 @@ from marketlens.llm.repeats import remove_repeats
 from marketlens.llm.shards import assign_shards, greedy_cuts, minimax_cuts
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.top_k import top_inner_products
-from tests.llm.rows import corpus, frame
+from tests.llm.rows import SCHEMA, corpus, frame
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 LAST = 2**63 - 1
@@ -124,6 +125,17 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
         slots[r.shard].append(r.slot)
         sizes[r.shard] += r.size
         shard_of[r.size, r.text_crc32].add(r.shard)
+def test_documents_sharing_an_id_stay_unless_alike(spark):
+    """The documents are made up for the test."""
+    words = [" ".join(f"{letter}{n}" for n in range(40)) for letter in "abcd"]
+    rows = [(5, words[0]), (5, words[1]), (5, words[1]), (7, words[1] + " more"), (3, words[2]), (9, words[0]), (None, words[3]), (None, words[3])]
+    docs = spark.createDataFrame([(i, text, "kept", 7) for i, text in rows], SCHEMA)
+    found = drop_copies(spark, docs, "")
+    assert found.schema == docs.schema
+    expected = [(5, words[0]), (5, words[1]), (3, words[2]), (None, words[3]), (None, words[3])]
+    assert counted((r.doc_id, r.text) for r in found.collect()) == counted(expected)
+
+
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shard_of.values())
     largest = max(r.size for r in found)
