@@ -85,18 +85,23 @@ class ItemIndex:
 
 
 def item_indexes(items: DataFrame, width: int, percent: int, block_chars: int) -> Iterator[ItemIndex]:
-    """Read the items in blocks of about ``block_chars`` characters and index each."""
+    """Read the items in blocks of about ``block_chars`` characters and index each.
+
+    Items of fewer than ``width`` words have indexes of their own, with shingles as long as the item.
+    """
     rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(total / block_chars))
     for number in range(blocks):
         found = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         texts = found["text"].combine_chunks()
-        sets = [s for _, _, data, offsets in text_blocks(texts) for s in shingle_sets(data, offsets, width)]
         ids = found["item_id"].to_pylist()
-        filled = [i for i, s in enumerate(sets) if len(s)]
-        if filled:
-            yield ItemIndex(width, percent, [ids[i] for i in filled], [sets[i] for i in filled])
+        words = [np.diff(word_hashes(data, offsets)[1]) for _, _, data, offsets in text_blocks(texts)]
+        widths = np.minimum(np.concatenate([np.empty(0, np.int64), *words]), width)
+        for own in np.unique(widths[widths > 0]).tolist():
+            chosen = np.flatnonzero(widths == own)
+            sets = [s for _, _, data, offsets in text_blocks(texts.take(pa.array(chosen))) for s in shingle_sets(data, offsets, own)]
+            yield ItemIndex(own, percent, [ids[i] for i in chosen], sets)
 
 
 def leaked_items(
@@ -106,7 +111,7 @@ def leaked_items(
 
     Returns doc_id, item_id, n_shingles (of the item), n_shared and
     containment.  Items of fewer than ``width`` words match documents that
-    consist of the same words.  Missing and blank texts match nothing; repeated
+    contain all their words in a row.  Missing and blank texts match nothing; repeated
     rows of either table give repeated pairs; missing ids stay missing.
     """
     spark = docs.sparkSession

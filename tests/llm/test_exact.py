@@ -97,12 +97,21 @@ def test_benchmark_items_are_found_in_documents(spark):
     rows = corpus()
     texts = [text for _, text, *_ in rows if text and len(text) > 300][:6]
     items = [(n, " ".join(text.split(" ")[3:23])) for n, text in enumerate(texts)] + [(90, None), (91, "two words"), (None, texts[0][:100])]
+    items += [(92 + size, " ".join(texts[size].split()[10 : 10 + size])) for size in (2, 3, 4)]
+
+    def shared(item, text):
+        """Shingles of the item, as long as a short item is, and how many of them the text has."""
+        width = min(5, len((item or "").split()))
+        own = shingles(item, width) if width else set()
+        return len(own), len(own & shingles(text, width)) if width else 0
+
     expected = [
-        (i, n, len(shingles(item, 5)), len(shingles(item, 5) & shingles(text, 5)))
+        (i, n, *shared(item, text))
         for i, text, *_ in rows
         for n, item in items
-        if shingles(item, 5) and 100 * len(shingles(item, 5) & shingles(text, 5)) >= 80 * len(shingles(item, 5))
+        if shared(item, text)[0] and 100 * shared(item, text)[1] >= 80 * shared(item, text)[0]
     ]
+    assert all(any(n == 92 + size for _, n, *_ in expected) for size in (2, 3, 4))
     docs, table = frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")
     for block in (32 << 20, 100):
         found = leaked_items(docs, table, block_chars=block).drop("containment").collect()
@@ -110,21 +119,12 @@ def test_benchmark_items_are_found_in_documents(spark):
     clean = without_leaks(docs, table)
     assert clean.schema == docs.schema
     assert len(expected) > 5 and clean.count() == len(rows) - sum(
-        any(100 * len(shingles(item, 5) & shingles(t, 5)) >= 80 * len(shingles(item, 5)) for _, item in items if shingles(item, 5))
+        any(100 * shared(item, t)[1] >= 80 * shared(item, t)[0] for _, item in items if shared(item, t)[0])
         for _, t, *_ in rows
     )
     assert leaked_items(docs, table.limit(0)).isEmpty()
 
 
-def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
-    rows = corpus(size=400)
-    found = assign_shards(frame(spark, rows), 8).collect()
-    assert len(found) == len(rows)
-    slots, sizes, shard_of = collections.defaultdict(list), collections.Counter(), collections.defaultdict(set)
-    for r in found:
-        slots[r.shard].append(r.slot)
-        sizes[r.shard] += r.size
-        shard_of[r.size, r.text_crc32].add(r.shard)
 def test_documents_sharing_an_id_stay_unless_alike(spark):
     """The documents are made up for the test."""
     words = [" ".join(f"{letter}{n}" for n in range(40)) for letter in "abcd"]
@@ -136,6 +136,15 @@ def test_documents_sharing_an_id_stay_unless_alike(spark):
     assert counted((r.doc_id, r.text) for r in found.collect()) == counted(expected)
 
 
+def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
+    rows = corpus(size=400)
+    found = assign_shards(frame(spark, rows), 8).collect()
+    assert len(found) == len(rows)
+    slots, sizes, shard_of = collections.defaultdict(list), collections.Counter(), collections.defaultdict(set)
+    for r in found:
+        slots[r.shard].append(r.slot)
+        sizes[r.shard] += r.size
+        shard_of[r.size, r.text_crc32].add(r.shard)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shard_of.values())
     largest = max(r.size for r in found)
