@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.byte_pairs import encode_byte_pairs
 from marketlens.llm.leaks import leaked_items
+from marketlens.llm.lexical import ranked_documents
 from marketlens.llm.line_runs import drop_repeated_lines
 from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.pieces import encode_pieces
 from marketlens.llm.repeats import remove_repeats
+from marketlens.llm.resampling import resample
 from marketlens.llm.shards import assign_shards
 from marketlens.llm.tables import documents
 from marketlens.llm.token_files import read_token_files, write_token_files
@@ -88,3 +91,23 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity_scores(documents(spark, root), network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def lexical_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=10)
+
+
+def resampling(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that read like the benchmark more likely."""
+    return resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), percent=5, seed=42)
+
+
+def byte_pair_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode all documents with the byte-level vocabulary, as checksums."""
+    return encode_byte_pairs(documents(spark, root), tokenizer_path("byte_bpe_50k.tiktoken")).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -10,10 +10,13 @@ import pyarrow as pa
 BLOCK_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits.
+SIGNS = np.arange(256) < 128
+SIGNS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def _powers(n: int) -> np.ndarray:
@@ -51,9 +54,9 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def letters_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and length of every word, over all texts."""
-    inside = ~_SPACE[data]
+def letters_of(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and length of every word, over all texts; ``apart`` marks the bytes between words."""
+    inside = ~apart[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -65,13 +68,13 @@ def letters_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1 - starts
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text and the offsets of the texts in them.
 
-    A word is a run of bytes other than ASCII white space, with A-Z in lower
-    case; words end where their text ends.
+    A word is a run of bytes not in ``apart`` (ASCII white space), with A-Z in
+    lower case; words end where their text ends.
     """
-    starts, lengths = letters_of(data, offsets)
+    starts, lengths = letters_of(data, offsets, apart)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     first = np.cumsum(lengths) - lengths
@@ -79,7 +82,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     letters = place + np.repeat(starts, lengths)
     # Past 4,096 letters the weights repeat, offset by the turn, so that long words differ as well.
     turn, place = place >> 12, place & 4095
-    values = (_LOWER[data[letters]].astype(np.uint64) + np.uint64(1)) * _POWERS[place]
+    values = (LOWER[data[letters]].astype(np.uint64) + np.uint64(1)) * _POWERS[place]
     if len(late := np.flatnonzero(turn)):
         values[late] = mix(values[late] + turn[late].astype(np.uint64))
     return mix(np.add.reduceat(values, first)), np.searchsorted(starts, offsets)
