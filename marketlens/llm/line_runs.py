@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import id_of, packed, settled, text_of
+from marketlens.llm.tables import NO_ID, id_of, packed, settled, text_of
 from marketlens.session import job_dir
 
 BLANK = " \t\n\x0b\x0c\r"
@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10,
     spark = docs.sparkSession
     rows = packed(docs).select("doc", id_of().alias("ident"), F.xxhash64(text_of()).alias("text_hash"))
     cuts = rows.select("ident").approxQuantile("ident", [i / batches for i in range(1, batches)], 0.01)
-    batch = sum((F.when(F.col("ident") > int(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+    batch = sum((F.when(F.col("ident") > min(int(cut), NO_ID), 1).otherwise(0) for cut in cuts), F.lit(0))
     key = line_key(F.col("line"))
     lines = (
         rows.select("ident", "text_hash", batch.alias("batch"), F.posexplode(F.split(text_of(), "\n")).alias("pos", "line"))
@@ -116,10 +116,12 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10,
 
     runs = LineRuns(spark, fanout)
     repeated = None
-    for number in range(len(cuts) + 1):
-        found = runs.add(lines.where(F.col("batch") == number).drop("batch"))
-        repeated = found if repeated is None else repeated.unionByName(found)
-    runs.close()
+    try:
+        for number in range(len(cuts) + 1):
+            found = runs.add(lines.where(F.col("batch") == number).drop("batch"))
+            repeated = found if repeated is None else repeated.unionByName(found)
+    finally:
+        runs.close()
 
     dropped = (
         repeated.distinct().groupBy("ident", "text_hash").agg(F.sort_array(F.collect_list("pos")).alias("dropped"))
