@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import settled
+
 LEAF, BRANCHES = 64, 16
-LARGEST = float(1 << 27)
 NONE = np.iinfo(np.int64).min
 SCHEMA = "query_id long, vec_id long, score long"
 
@@ -43,7 +44,7 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, centre: int
     centre = rows[0] if centre is None else centre
     distance = np.linalg.norm(vectors[rows] - vectors[centre], axis=1)
     node = Node(vectors[centre], float(distance.max()) * (1 + 1e-12), rows)
-    if len(rows) <= LEAF or node.radius == 0:
+    if len(rows) <= LEAF or not 0 < node.radius < math.inf:
         return node
     centres, owner = [centre], np.zeros(len(rows), np.int64)
     while len(centres) < BRANCHES and distance.max() > node.radius / 2:
@@ -56,10 +57,17 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, centre: int
 
 
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; floats hold them as long as no sum can pass 2**53."""
-    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1] < 2**53:
+    """Exact integer inner products: as floats while no sum can pass 2**53, then as 64-bit and at last as Python integers."""
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+    if largest < 2**53:
         return (queries @ vectors.T).astype(np.int64)
-    return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    if largest < 2**62 and max(np.abs(queries).max(), np.abs(vectors).max()) < 2**62:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    whole = np.frompyfunc(int, 1, 1)
+    scores = whole(queries) @ whole(vectors).T
+    if max(scores.max(), -scores.min()) >= 2**63:
+        raise ValueError("a score does not fit 64 bits")
+    return scores.astype(np.int64)
 
 
 @dataclass
@@ -116,8 +124,9 @@ def quantised(column: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray
     out = np.zeros((len(lists), max(dimensions, int(sizes.max(initial=0)))))
     place = np.arange(len(values[offsets[0] : offsets[-1]])) - np.repeat(offsets[:-1] - offsets[0], sizes)
     out[np.repeat(np.arange(len(lists)), sizes), place] = values[offsets[0] : offsets[-1]]
+    out = np.floor(out * 1024)
     rows = np.flatnonzero(np.isfinite(out).all(axis=1) & lists.is_valid().to_numpy(zero_copy_only=False))
-    return np.clip(np.floor(out[rows] * 1024), -LARGEST, LARGEST), rows
+    return out[rows], rows
 
 
 def top_inner_products(
@@ -129,9 +138,10 @@ def top_inner_products(
     query_id, rank (from 1), vec_id and score; equal scores go by smaller
     vec_id, and a query never finds rows with its own id.  Vectors that are
     missing or hold missing or non-finite components take no part, nor do rows
-    without an id.  A shorter vector counts as ending in zeros, and components
-    beyond 2**27 after scaling count as that.  Of queries sharing an id the
-    smallest vector is used.  With fewer than k candidates there are fewer rows.
+    without an id.  A shorter vector counts as ending in zeros.  Scores are
+    exact; one that does not fit 64 bits stops the search with an error.  Of
+    usable queries sharing an id the smallest vector is used.  With fewer than k
+    candidates there are fewer rows.
 
     ``block`` queries at a time meet all vectors.  The k-th score among
     ``seeds`` vectors is where each query's pruning starts.
@@ -139,12 +149,14 @@ def top_inner_products(
     spark = vectors.sparkSession
     columns = [F.col("vec_id").cast("long").alias("vec_id"), "embedding"]
     vectors = vectors.select(columns).where("vec_id IS NOT NULL AND embedding IS NOT NULL")
-    queries = queries.select(columns).where("vec_id IS NOT NULL AND embedding IS NOT NULL")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))  # NaN is above infinity
+    queries = queries.select(columns).where(F.col("vec_id").isNotNull() & usable)
     queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     dimensions = vectors.agg(F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()[0]
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(seeds).toArrow().combine_chunks()
     blocks = math.ceil(queries.count() / block)
-    found = spark.createDataFrame([], SCHEMA)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    results = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     for number in range(blocks):
         chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).orderBy("vec_id").toArrow()
         if not len(chosen):
@@ -172,7 +184,7 @@ def top_inner_products(
                 ["query_id", "vec_id", "score"],
             )
 
-        found = found.unionByName(vectors.mapInArrow(find, SCHEMA))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        ranked = vectors.mapInArrow(find, SCHEMA).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        results = results.unionByName(settled(ranked.select(results.columns), "inner-products"))
+        shared.unpersist()
+    return results
