@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.tables import NO_ID, settled
+from marketlens.llm.words import text_blocks
 
 MANIFEST = "part int, name string, width int, n_docs long, n_tokens long"
 CACHE_BYTES = 250 << 20
+BATCH_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -42,11 +44,12 @@ class WordEncoder:
         self.parts: dict[str, bytes] = {}
         self.held = 0
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; the library is called once for all words that are new."""
         if self.held > CACHE_BYTES:
             self.words, self.parts, self.held = {}, {}, 0
-        words = text.replace("\n", " ").split(" ")
-        if new := set(words).difference(self.words):
+        cut = [text.replace("\n", " ").split(" ") for text in texts]
+        if new := set().union(*cut).difference(self.words):
             split = {word: self._parts(word) for word in new}
             if unseen := list({part for parts in split.values() for part in parts}.difference(self.parts)):
                 found = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
@@ -54,13 +57,13 @@ class WordEncoder:
                 self.held += sum(map(len, unseen)) + 150 * len(unseen)
             self.words.update((word, b"".join([self.parts[part] for part in parts])) for word, parts in split.items())
             self.held += sum(map(len, new)) + 150 * len(new)
-        return b"".join(map(self.words.__getitem__, words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
         """A word of letters and the stops behind it are encoded apart; anything else stays whole."""
         stem = word.rstrip(".,")
-        if not stem.isalpha():
+        if not stem.lower().isalpha():  # a lower-cased letter may end in a mark, which joins the stop
             return (word,)
         # The tokenizer lowers letter by letter; only a final sigma would come out otherwise here.
         stem_parts = (stem if "Σ" in stem else stem.lower(),)
@@ -91,11 +94,12 @@ def _write_parts(folder: str, tokenizer_file: str, end_id: int, width: int):
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
                 docs.append(batch["doc_id"].fill_null(NO_ID).to_numpy())
-                for text in batch["text"]:
-                    ids = encoder.encode(text.as_py() or "") + end
-                    out.write(ids)
-                    total += len(ids) // width
-                    ends.append(total)
+                for first, last, _, _ in text_blocks(batch["text"], BATCH_BYTES):
+                    texts = batch["text"].slice(first, last - first).to_pylist()
+                    for ids in encoder.encode([text or "" for text in texts]):
+                        out.write(ids + end)
+                        total += len(ids) // width + 1
+                        ends.append(total)
         for kind, values in (("ends", np.array(ends, "<u8")), ("docs", np.concatenate([np.empty(0, "<i8"), *docs]))):
             with store.open_output_stream(f"{path}/{name}.{kind}") as out:
                 out.write(values.astype("<i8" if kind == "docs" else "<u8").tobytes())

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -56,6 +57,13 @@ def test_lines_stay_in_the_first_document(spark, rows):
     assert counted(found) == counted(expected)
 
 
+def test_lines_of_documents_without_ids(spark):
+    rows = [(None if n % 2 else n, f"line number {n % 5}\nown line {n}", None, None) for n in range(40)]
+    found = {(r.doc_id, r.text) for r in drop_repeated_lines(frame(spark, rows)).select("doc.doc_id", "doc.text").collect()}
+    assert (2, "line number 2\nown line 2") in found and (12, "own line 12") in found
+    assert {(None, f"own line {n}") for n in range(1, 40, 2)} <= found
+
+
 @pytest.mark.parametrize("rows", [corpus(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("group_bytes", [6 << 20, 3000])
 def test_repeated_strings_go(spark, rows, group_bytes):
@@ -168,6 +176,8 @@ def test_minimax_cuts_are_the_best_possible():
 def test_token_files_round_trip(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = corpus() + [(500, "It's <|endoftext|>here, ΑΣ. İ x\x1cy\xa0z", None, None)]
+    rng = random.Random(9)
+    rows += [(600 + n, "".join(rng.choice("aBİΣς\u0301\u0307.,' \n1é日") for _ in range(30)), None, None) for n in range(400)]
     manifest = write_token_files(frame(spark, rows), scratch, path, end_id=2)
     found = read_token_files(manifest, scratch).collect()
     tokenizer = tokenizers.Tokenizer.from_file(path)
@@ -213,3 +223,15 @@ def test_top_inner_products_equal_brute_force(spark):
     few = table.where("vec_id < 4")
     assert top_inner_products(few, few.where("vec_id = 0")).count() == 3
     assert top_inner_products(table.limit(0), table.limit(0)).isEmpty()
+
+
+def test_large_components_and_repeated_queries(spark):
+    rows = [(0, [200000.0, 1.0]), (0, [None, 1.0]), (1, [200000.0, 0.0]), (2, [150000.0, 0.0]), (3, [3e7, 0.0]), (4, [float("nan"), 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(table, table.where("vec_id = 0")).collect()
+    scale = 1024 * 1024
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [
+        (3, 200000 * 3 * 10**7 * scale), (1, 200000**2 * scale), (2, 200000 * 150000 * scale)
+    ]
+    with pytest.raises(Exception, match="64 bits"):
+        top_inner_products(table, table.where("vec_id = 3").select("vec_id", F.transform("embedding", lambda x: x * 1e6).alias("embedding")))
