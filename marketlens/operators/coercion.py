@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: Column names that may hold dates.
 DATE_COLUMNS = ("date", "report_date")
 BIGINT = r"^-?(0|[1-9][0-9]*)$"
-DOUBLE = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DOUBLE = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 BOOLEAN = r"(?i)^(true|false)$"
 DASHED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 COMPACT_DAY = r"^[0-9]{8}$"
@@ -29,22 +29,26 @@ def parse_day(v: Column) -> Column:
     )
 
 
-def infer_type(name: Column, values: Column, date_columns: Sequence[str] = DATE_COLUMNS) -> Column:
-    """Spark type name for a column's non-empty values (an array of strings)."""
-    def every(pred):
-        return F.forall(values, pred)
+def type_checks(value: Column) -> dict[str, Column]:
+    """Aggregates over a column's fields: the number of non-empty ones, and for each type whether all of them fit it."""
+    empty = value == ""
+    return {
+        "non_null": F.count_if(~empty),
+        "date": F.bool_and(empty | parse_day(value).isNotNull()),
+        "bigint": F.bool_and(empty | (value.rlike(BIGINT) & value.try_cast("bigint").isNotNull())),
+        "double": F.bool_and(empty | value.rlike(DOUBLE)),
+        "boolean": F.bool_and(empty | value.rlike(BOOLEAN)),
+    }
 
-    nonempty = F.size(values) > 0
-    is_date = name.isin(*date_columns) & every(lambda v: parse_day(v).isNotNull())
-    is_bigint = every(lambda v: v.rlike(BIGINT) & v.try_cast("bigint").isNotNull())
-    is_double = every(lambda v: v.rlike(DOUBLE))
-    is_bool = every(lambda v: v.rlike(BOOLEAN))
+
+def fitting_type(checks: Column, may_be_date: Column) -> Column:
+    """Spark type name for a column of fields from a struct of its :func:`type_checks`."""
     return (
-        F.when(~nonempty, F.lit("string"))
-        .when(is_date, F.lit("date"))
-        .when(is_bigint, F.lit("bigint"))
-        .when(is_double, F.lit("double"))
-        .when(is_bool, F.lit("boolean"))
+        F.when(F.coalesce(checks["non_null"], F.lit(0)) == 0, F.lit("string"))
+        .when(may_be_date & checks["date"], F.lit("date"))
+        .when(checks["bigint"], F.lit("bigint"))
+        .when(checks["double"], F.lit("double"))
+        .when(checks["boolean"], F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
 

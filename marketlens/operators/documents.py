@@ -9,9 +9,10 @@ document is never copied once per rule.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +36,35 @@ WORKBOOK_SCHEMA = (
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
 
 
+# The start tag of the root, after blanks, comments and instructions: its name, and what follows it in the tag.
+_ROOT = r"""(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*)*+<([^\s/>!?]++)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>"""
+
+
+def _ends_with_root(xml: Column) -> Column:
+    """Whether the only closing tag with the root's name ends the text, so that nothing can follow the root."""
+    name = F.regexp_extract(xml, _ROOT, 1)
+    close = F.concat(F.lit("</"), name)
+    last = F.substring_index(xml, "</", -1)
+    return (
+        (name != "") & ~F.regexp_extract(xml, _ROOT, 2).endswith("/")
+        & (occurrences(xml, close) == 1) & (F.rtrim(F.regexp_replace(last, r"\s*>\s*$", "")) == name) & last.contains(">")
+    )
+
+
 def parse_workbooks(workbooks: DataFrame, keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
     """``keep`` columns plus ``doc`` (the parsed tree) and ``well_formed``.
 
-    Spark's parser stops after the root element; a second check covers what
-    follows it.
+    Spark's parser stops after the root element.  Where the text does not
+    plainly end with it, a second parser reads all of the document.
     """
 
     @F.pandas_udf("boolean")
     def whole(xml: pd.Series) -> pd.Series:
-        return xml.map(well_formed).astype(bool)
+        return xml.map(lambda text: text is None or well_formed(text)).astype(bool)
 
     doc = F.from_xml(F.col("xml"), WORKBOOK_SCHEMA, XML_OPTIONS)
-    parsed = workbooks.select(*keep, doc.alias("doc"), whole("xml").alias("whole"))
+    doubtful = F.when(F.coalesce(~_ends_with_root(F.col("xml")), F.lit(True)), F.coalesce("xml", F.lit("")))
+    parsed = workbooks.select(*keep, doc.alias("doc"), whole(doubtful).alias("whole"))
     return parsed.select(*keep, "doc", (F.col(f"doc.{CORRUPT}").isNull() & F.col("whole")).alias("well_formed"))
 
 
@@ -137,69 +154,96 @@ def resolve_ids(parsed: DataFrame, match: str = "exact", keep: Sequence[str] = (
 # Month roll-forward ----------------------------------------------------------
 
 
-def _worksheets(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return well_formed_only(parsed).select(*keep, F.posexplode(F.col("doc.worksheets.worksheet")).alias("ws_pos", "ws"))
+def _all_of(arrays: Column) -> Column:
+    """One array of all elements; missing arrays have none."""
+    return F.flatten(F.filter(F.coalesce(arrays, F.array()), lambda x: x.isNotNull()))
 
 
 def _is_month(g: Column) -> Column:
     return F.coalesce(g["_level"].contains(":month:"), F.lit(False))
 
 
-def roll_filters(parsed: DataFrame, last_months: Sequence[str], keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
-    """Old and new members of every categorical month filter.
+def filter_changes(doc: Column, last_months: Sequence[str]) -> Column:
+    """Old and new members of every categorical month filter of a parsed document, as one array.
 
     ``last_months`` are the report months ``yyyy-MM`` ascending.  With n
     month members, the new members are the other members in order followed
     by the latest ``min(n, len(last_months))`` months in the style of the
-    first month member.
+    first month member.  ``months`` holds the old month members.
     """
-    sheets = _worksheets(parsed, keep)
-    filters = sheets.select(
-        *keep, "ws_pos", F.col("ws._name").alias("worksheet"), F.posexplode("ws.table.view.filter").alias("filter_pos", "f")
-    )
-    union = F.get(F.filter(F.col("f.groupfilter"), lambda g: g["_function"] == "union"), 0)
-    direct = F.transform(
-        F.col("f.groupfilter"),
-        lambda g: F.struct(g["_function"].alias("_function"), g["_level"].alias("_level"), g["_member"].alias("_member")),
-    )
-    pool = F.when(union.isNotNull(), union["groupfilter"]).otherwise(direct)
-    members = F.filter(F.coalesce(pool, F.array()), lambda g: g["_member"].isNotNull())
-    f2 = filters.where(F.col("f._class") == "categorical").select(
-        *keep, "ws_pos", "worksheet", F.col("filter_pos").cast("int").alias("filter_pos"),
-        F.transform(members, lambda g: g["_member"]).alias("old_members"),
-        F.transform(F.filter(members, lambda g: ~_is_month(g)), lambda g: g["_member"]).alias("__others"),
-        F.get(F.filter(members, _is_month), 0)["_member"].alias("__first"),
-        F.size(F.filter(members, _is_month)).alias("__n"),
-    ).where(F.col("__n") >= 1)
     k = len(last_months)
     hashed = F.array(*[F.lit(f"#{m}-01#") for m in last_months])
     quoted = F.array(*[F.lit(f'"{m}"') for m in last_months])
-    take = F.least(F.col("__n"), F.lit(k))
-    styled = F.when(F.col("__first").startswith("#"), hashed).otherwise(quoted)
-    latest = F.slice(styled, F.lit(k) - take + 1, take)
-    out = f2.withColumn("new_members", F.concat(F.col("__others"), latest))
-    return out.select(*keep, "worksheet", "filter_pos", "old_members", "new_members",
-                      (F.col("old_members") != F.col("new_members")).alias("changed"),
-                      F.col("ws_pos").cast("int").alias("ws_pos"))
+
+    def members(f: Column) -> Column:
+        union = F.get(F.filter(f["groupfilter"], lambda g: g["_function"] == "union"), 0)
+        direct = F.transform(
+            f["groupfilter"],
+            lambda g: F.struct(g["_function"].alias("_function"), g["_level"].alias("_level"), g["_member"].alias("_member")),
+        )
+        pool = F.when(union.isNotNull(), union["groupfilter"]).otherwise(direct)
+        return F.filter(F.coalesce(pool, F.array()), lambda g: g["_member"].isNotNull())
+
+    def texts(of: Column) -> Column:
+        return F.transform(of, lambda g: g["_member"])
+
+    def split(f: Column, ws_pos: Column, sheet: Column, filter_pos: Column) -> Column:
+        found = members(f)
+        return F.struct(
+            ws_pos.cast("int").alias("ws_pos"), sheet.alias("worksheet"), filter_pos.cast("int").alias("filter_pos"),
+            (f["_class"] == "categorical").alias("categorical"), texts(found).alias("old_members"),
+            texts(F.filter(found, lambda g: ~_is_month(g))).alias("others"), texts(F.filter(found, _is_month)).alias("months"),
+        )
+
+    def roll(c: Column) -> Column:
+        take = F.least(F.size(c["months"]), F.lit(k))
+        styled = F.when(F.get(c["months"], 0).startswith("#"), hashed).otherwise(quoted)
+        new = F.concat(c["others"], F.slice(styled, F.lit(k) - take + 1, take))
+        return F.struct(
+            c["ws_pos"].alias("ws_pos"), c["worksheet"].alias("worksheet"), c["filter_pos"].alias("filter_pos"),
+            c["old_members"].alias("old_members"), new.alias("new_members"), (c["old_members"] != new).alias("changed"),
+            c["months"].alias("months"),
+        )
+
+    filters = _all_of(F.transform(
+        doc["worksheets"]["worksheet"],
+        lambda ws, i: F.transform(ws["table"]["view"]["filter"], lambda f, j: split(f, i, ws["_name"], j)),
+    ))
+    return F.transform(F.filter(filters, lambda c: c["categorical"] & (F.size(c["months"]) > 0)), roll)
+
+
+def axis_changes(doc: Column, new_origin: str) -> Column:
+    """Old and new origin of every monthly column axis rule of a parsed document, as one array."""
+
+    def rule(r: Column, ws_pos: Column, sheet: Column, rule_pos: Column) -> Column:
+        enc = F.get(r["encoding"], 0)
+        qualifies = (
+            (r["_element"] == "axis") & (enc["_attr"] == "space") & (enc["_type"] == "space")
+            & (enc["_major-units"] == "months") & (enc["_scope"] == "cols")
+        )
+        return F.struct(
+            ws_pos.cast("int").alias("ws_pos"), sheet.alias("worksheet"), rule_pos.cast("int").alias("rule_pos"),
+            enc["_major-origin"].alias("old_origin"), F.lit(new_origin).alias("new_origin"),
+            (~enc["_major-origin"].eqNullSafe(F.lit(new_origin))).alias("changed"), qualifies.alias("qualifies"),
+        )
+
+    rules = _all_of(F.transform(
+        doc["worksheets"]["worksheet"],
+        lambda ws, i: F.transform(ws["table"]["style"]["style-rule"], lambda r, j: rule(r, i, ws["_name"], j)),
+    ))
+    return F.filter(rules, lambda c: c["qualifies"])
+
+
+def roll_filters(parsed: DataFrame, last_months: Sequence[str], keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
+    """One row per categorical month filter; see :func:`filter_changes`."""
+    rows = well_formed_only(parsed).select(*keep, F.explode(filter_changes(F.col("doc"), last_months)).alias("c"))
+    return rows.select(*keep, *[f"c.{n}" for n in ("worksheet", "filter_pos", "old_members", "new_members", "changed", "ws_pos")])
 
 
 def roll_axes(parsed: DataFrame, new_origin: str, keep: Sequence[str] = ("workbook_id",)) -> DataFrame:
-    """Old and new origin of every monthly column axis rule."""
-    sheets = _worksheets(parsed, keep)
-    rules = sheets.select(*keep, "ws_pos", F.col("ws._name").alias("worksheet"),
-                          F.posexplode("ws.table.style.`style-rule`").alias("rule_pos", "r"))
-    enc = F.get(F.col("r.encoding"), 0)
-    qualifies = (
-        (F.col("r._element") == "axis") & (enc["_attr"] == "space") & (enc["_type"] == "space")
-        & (enc["_major-units"] == "months") & (enc["_scope"] == "cols")
-    )
-    out = rules.where(F.coalesce(qualifies, F.lit(False))).select(
-        *keep, "worksheet", F.col("rule_pos").cast("int").alias("rule_pos"),
-        enc["_major-origin"].alias("old_origin"), F.lit(new_origin).alias("new_origin"),
-        F.col("ws_pos").cast("int").alias("ws_pos"),
-    )
-    changed = ~F.col("old_origin").eqNullSafe(F.col("new_origin"))
-    return out.select(*keep, "worksheet", "rule_pos", "old_origin", "new_origin", changed.alias("changed"), "ws_pos")
+    """One row per monthly column axis rule; see :func:`axis_changes`."""
+    rows = well_formed_only(parsed).select(*keep, F.explode(axis_changes(F.col("doc"), new_origin)).alias("c"))
+    return rows.select(*keep, *[f"c.{n}" for n in ("worksheet", "rule_pos", "old_origin", "new_origin", "changed", "ws_pos")])
 
 
 # Text rewriting ------------------------------------------------------------------
@@ -219,7 +263,7 @@ def rule_arrays(rules: DataFrame, key: str = "twb_file") -> DataFrame:
 
 
 def replace_all(docs: DataFrame, text: str = "xml", rules: str = "rules") -> DataFrame:
-    """Apply each document's rules in order (cascading) and count the replacements."""
+    """Apply each document's rules in order (cascading) and count the replacements; without rules it stays as it is."""
     start = F.struct(F.col(text).alias("t"), F.lit(0).cast("bigint").alias("hits"))
 
     def step(acc, r):
@@ -228,7 +272,7 @@ def replace_all(docs: DataFrame, text: str = "xml", rules: str = "rules") -> Dat
             (acc["hits"] + occurrences(acc["t"], r["old"])).alias("hits"),
         )
 
-    folded = F.aggregate(F.col(rules), start, step)
+    folded = F.coalesce(F.aggregate(F.col(rules), start, step), start)
     return docs.withColumn("__fold", folded).withColumn(text, F.col("__fold.t")).withColumn(
         "hits", F.col("__fold.hits")
     ).drop("__fold")
@@ -264,3 +308,32 @@ def rewrite_documents(docs: DataFrame) -> DataFrame:
         return pd.Series([roll_document(x, f, a) for x, f, a in zip(xml, filters, axes)])
 
     return docs.withColumn("xml", apply("xml", "filters", "axes"))
+
+
+def plan_changes(docs: DataFrame, last_months: Sequence[str], new_origin: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns, ``xml``, and the document's month ``filters`` and monthly ``axes`` with their old and new values.
+
+    Each document is parsed once and its changes stay in its row.  Both arrays
+    are empty for documents without such elements, NULL for those not
+    well-formed.
+    """
+    parsed = parse_workbooks(docs, keep=(*keep, "xml"))
+    return parsed.select(
+        *keep, "xml", F.when(F.col("well_formed"), filter_changes(F.col("doc"), last_months)).alias("filters"),
+        F.when(F.col("well_formed"), axis_changes(F.col("doc"), new_origin)).alias("axes"),
+    )
+
+
+def finish_documents(planned: DataFrame) -> DataFrame:
+    """Documents with the planned changes applied together; one without changes keeps its text."""
+    place = planned.columns.index("xml")
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for xml, *changes in zip(*(batch[name].to_pylist() for name in ("xml", "filters", "axes"))):
+                filters, axes = ([c for c in some or [] if c["changed"]] for some in changes)
+                texts.append(roll_document(xml, filters, axes) if filters or axes else xml)
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return planned.mapInArrow(finish, planned.schema)

@@ -11,7 +11,7 @@ list restricts every input table, so the work shrinks with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import periods
@@ -97,18 +97,13 @@ def refresh_sources(
 
     # month roll-forward of the rebound documents
     ctx = periods.report_context(run.stamp)
-    # parsed once for both roll-forwards (persisted, so the XML is not parsed twice)
-    tree = doc.parse_workbooks(updated, keep=("workbook_id", "project")).persist()
-    filters = doc.roll_filters(tree, [periods.ym(m) for m in ctx.last_months], keep=("workbook_id", "project"))
-    axes = doc.roll_axes(tree, ctx.axis_origin_text, keep=("workbook_id", "project"))
-    write_table(filters, f"{base}/filters")
-    write_table(axes, f"{base}/axes")
-    filters, axes = spark.read.parquet(f"{base}/filters"), spark.read.parquet(f"{base}/axes")
-    if not dry_run:
-        document_reports.write_rolled(updated, filters, axes, f"{base}/rolled")
-        rolled = spark.read.parquet(f"{base}/rolled/documents")
-        only_rebound = rebound.select("workbook_id", "path", "xml").join(rolled, "workbook_id", "left_anti")
-        write_table(rolled.unionByName(only_rebound), f"{base}/documents")
+    planned = doc.plan_changes(
+        updated, [periods.ym(m) for m in ctx.last_months], ctx.axis_origin_text, keep=("workbook_id", "project", "path")
+    )
+    write_table(planned if dry_run else doc.finish_documents(planned), f"{base}/{'planned' if dry_run else 'documents'}")
+    documents = spark.read.parquet(f"{base}/{'planned' if dry_run else 'documents'}")
+    filters = documents.select("project", F.explode("filters"))
+    axes = documents.select("project", F.explode("axes").alias("axis")).where("axis.changed")
 
     steps = [
         _per_project(extracts, "typed_extracts"),
@@ -117,7 +112,7 @@ def refresh_sources(
         _per_project(differences, "catalog_differences"),
         _per_project(rebound, "rebind_rules_hit" if dry_run else "documents_rebound"),
         _per_project(filters, "filters_updated"),
-        _per_project(axes.where("changed"), "axes_changed"),
+        _per_project(axes, "axes_changed"),
     ]
     summary = steps[0]
     for s in steps[1:]:
@@ -125,10 +120,61 @@ def refresh_sources(
     out_path = f"{base}/summary"
     write_table(summary, out_path)
     parsed.unpersist()
-    tree.unpersist()
     return spark.read.parquet(out_path)
 
 
 def source_refresh(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:
     """The monthly refresh over all projects."""
     return refresh_sources(spark, root, run)
+
+
+def shown_content(parsed: DataFrame, current: DataFrame, months: list[str]) -> DataFrame:
+    """What parsed workbooks show: their sources, told apart by ``current``, filter months and axis origins.
+
+    ``current`` holds this month's sources as (project, federated_name).  A
+    source is current if its workbook's project has its name there.
+    """
+    filters = doc.filter_changes(F.col("doc"), months)
+    month = F.transform(F.flatten(F.transform(filters, lambda c: c["months"])), lambda m: F.regexp_extract(m, r"(\d{4}-\d{2})", 1))
+    origins = F.transform(doc.axis_changes(F.col("doc"), ""), lambda c: c["old_origin"])
+    months_and_axes = parsed.select(
+        "workbook_id", "path", F.array_sort(F.array_distinct(F.array_remove(month, ""))).alias("filter_months"),
+        F.array_sort(F.array_distinct(F.array_compact(origins))).alias("axis_origins"),
+    )
+    names = current.select("project", F.col("federated_name").alias("name"), F.lit(True).alias("is_current")).distinct()
+    sources = doc.extract_sources(parsed, keep=("workbook_id", "project")).where(F.col("caption").isNotNull())
+
+    def captions(kept: Column) -> Column:
+        in_order = F.array_sort(F.collect_list(F.when(kept, F.struct("pos", "caption"))))
+        return F.transform(in_order, lambda s: s["caption"])
+
+    by_workbook = sources.join(names, ["project", "name"], "left").groupBy("workbook_id").agg(
+        captions(F.col("is_current").isNotNull()).alias("current_sources"), captions(F.col("is_current").isNull()).alias("stale_sources")
+    )
+    none = F.array().cast("array<string>")
+    return months_and_axes.join(by_workbook, "workbook_id", "left").select(
+        "workbook_id", "path", F.coalesce("current_sources", none).alias("current_sources"),
+        F.coalesce("stale_sources", none).alias("stale_sources"), "filter_months", "axis_origins",
+    )
+
+
+def refreshed_workbooks(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
+    """Deliver every workbook as one finished document and report what it shows.
+
+    A finished document has this month's source identifiers, the latest months
+    in its filters and the new origin on its monthly axes.  ``documents`` below
+    ``out`` holds one for each workbook, ``rejected`` lists those that are not
+    well-formed.  The report is read from the finished documents.
+    """
+    path = out or job_dir(spark, "refreshed_workbooks")
+    ctx = periods.report_context(run.stamp)
+    months = [periods.ym(m) for m in ctx.last_months]
+    template, current = cat.split_catalogs(scan_table(spark, root, "catalog_entries"))
+    rules = doc.rule_arrays(cat.change_map(template, current))
+    workbooks = scan_table(spark, root, "workbooks")
+    bound = doc.replace_all(workbooks.join(rules, F.col("path") == F.col("twb_file"), "left"))
+    planned = doc.plan_changes(bound, months, ctx.axis_origin_text, keep=("workbook_id", "project", "path"))
+    write_table(doc.finish_documents(planned).select("workbook_id", "project", "path", "xml"), f"{path}/documents")
+    finished = doc.parse_workbooks(spark.read.parquet(f"{path}/documents"), keep=("workbook_id", "project", "path"))
+    write_table(finished.where(~F.col("well_formed")).select("workbook_id", "project", "path"), f"{path}/rejected")
+    return shown_content(doc.well_formed_only(finished), current, months)

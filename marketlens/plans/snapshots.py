@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlens.operators import coercion
 from marketlens.operators.csv_text import csv_records, csv_shape
 from marketlens.plans.config import CURRENT_RUN, ReportRun
 from marketlens.session import job_dir
+from marketlens.sinks.files import write_table
+from marketlens.sinks.texts import write_typed_files
 from marketlens.sources.tables import scan_table
 
 
@@ -54,75 +52,56 @@ def snapshot_month_over_month(spark: SparkSession, root: str, run: ReportRun = C
     return g.select("project", "dataset", "rows_prev", "rows_now", (F.col("rows_now") - F.col("rows_prev")).alias("change"))
 
 
-def extract_schemas(parsed: DataFrame) -> DataFrame:
-    """Per (file, column): inferred type, non-empty count and data row count.
+def column_checks(parsed: DataFrame, key: str = "file_id") -> DataFrame:
+    """Every header column of every file with what its fields have in common.
 
-    Inference runs inside each file's row with higher-order functions over
-    its records; no cell is exploded into its own row.
+    All fields of all files are brought into one long form and checked in one
+    aggregation.  Returns ``key``, column_name, ordinal, rows (data records)
+    and ``checks`` with the results of :func:`coercion.type_checks` and the
+    first and last day; a column without fields has no checks.
     """
-    data = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(1)))
-    data = F.when(F.size("records") > 1, data).otherwise(F.array().cast("array<array<string>>"))
-    cols = parsed.select(
-        "file_id", "path", data.alias("data"), F.posexplode(F.get(F.col("records"), 0)).alias("i", "column_name")
+    header = parsed.select(
+        key, (F.size("records") - 1).cast("bigint").alias("rows"), F.posexplode(F.get("records", F.lit(0))).alias("i", "column_name")
+    )
+    records = parsed.select(key, F.posexplode("records").alias("n", "r")).where(F.col("n") > 0)
+    fields = records.select(key, F.posexplode("r").alias("i", "v"))
+    day = coercion.parse_day(F.col("v"))
+    checks = fields.groupBy(key, "i").agg(
+        *[check.alias(name) for name, check in coercion.type_checks(F.col("v")).items()],
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"),
     )
-    values = F.filter(F.transform("data", lambda r: F.get(r, F.col("i"))), lambda v: v.isNotNull() & (v != ""))
-    return cols.select(
-        "file_id", "path", "column_name", (F.col("i") + 1).cast("int").alias("ordinal"),
-        coercion.infer_type(F.col("column_name"), values).alias("spark_type"),
-        F.size(values).cast("bigint").alias("non_null"), F.size("data").cast("bigint").alias("rows"),
+    names = [c for c in checks.columns if c not in (key, "i")]
+    checks = checks.select(key, "i", F.struct(*names).alias("checks"))
+    return header.join(checks, [key, "i"], "left").select(
+        key, "column_name", (F.col("i") + 1).cast("int").alias("ordinal"), "rows", "checks"
     )
 
 
-def extract_column_names(header: list[str]) -> list[str]:
-    """Header names usable as Parquet columns: empty names and repeats get their position."""
-    seen: set[str] = set()
-    out = []
-    for i, name in enumerate(header, start=1):
-        clean = name if name and name.lower() not in seen and name.lower() != "file_id" else f"{name or 'column'}_{i}"
-        seen.add(clean.lower())
-        out.append(clean)
-    return out
+def extract_schemas(parsed: DataFrame) -> DataFrame:
+    """Per (file, column): inferred type, non-empty count and data row count."""
+    columns = column_checks(parsed)
+    spark_type = coercion.fitting_type(F.col("checks"), F.col("column_name").isin(*coercion.DATE_COLUMNS))
+    return columns.join(parsed.select("file_id", "path"), "file_id").select(
+        "file_id", "path", "column_name", "ordinal", spark_type.alias("spark_type"),
+        F.coalesce("checks.non_null", F.lit(0)).cast("bigint").alias("non_null"), "rows",
+    )
 
 
-def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, parallel: int = 8) -> DataFrame:
+def write_extracts(parsed: DataFrame, schemas: DataFrame, path: str, key: str = "file_id") -> DataFrame:
     """Write one typed Parquet extract per file and return the row counts read back.
 
-    Files sharing a column layout are written in one job, each into its own
-    ``file_id=`` directory under ``layout=<n>``; up to ``parallel`` layouts
-    are written at once.  Only the layouts (names and types) reach the
-    driver, bounded by the number of distinct dataset shapes.
+    An extract is named after its file's key: ``file_id=<id>/extract.parquet``
+    for numbers, ``<key>/extract.parquet`` for names.
     """
-    sig = schemas.groupBy("file_id").agg(
-        F.to_json(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "spark_type")))).alias("layout")
+    layouts = schemas.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "spark_type"))).alias("columns"))
+    folder = F.concat(F.lit("file_id="), F.col(key).cast("string")) if key == "file_id" else F.col(key)
+    files = parsed.select(key, "records").join(layouts, key).select(
+        F.concat(folder, F.lit("/extract.parquet")).alias("target"),
+        F.col("columns.column_name").alias("names"), F.col("columns.spark_type").alias("types"), "records",
     )
-    layouts = [r["layout"] for r in sig.select("layout").distinct().orderBy("layout").collect()]
-    parsed = parsed.join(sig, "file_id")
-    spark = parsed.sparkSession
-    if not layouts:
-        return spark.createDataFrame([], "file_id bigint, rows bigint")
-
-    def write(n: int, layout: str) -> StructType:
-        cols = json.loads(layout)
-        names = extract_column_names([c["column_name"] for c in cols])
-        rows = parsed.where(F.col("layout") == layout).where(F.size("records") > 1)
-        recs = rows.select("file_id", F.explode(F.slice("records", 2, F.size("records") - 1)).alias("r"))
-        typed = recs.select(
-            "file_id",
-            *[
-                coercion.coerce(F.coalesce(F.get(F.col("r"), c["ordinal"] - 1), F.lit("")), c["spark_type"]).alias(name)
-                for c, name in zip(cols, names)
-            ],
-        )
-        typed.write.mode("overwrite").partitionBy("file_id").parquet(f"{path}/layout={n}")
-        return typed.schema
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        written = list(pool.map(write, range(len(layouts)), layouts))
-    counts = None
-    for n, schema in enumerate(written):  # a layout of files without data rows has no Parquet file to tell its schema
-        c = spark.read.schema(schema).parquet(f"{path}/layout={n}").groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    write_table(write_typed_files(files, path), f"{path}/_written")
+    name = F.regexp_replace("target", "^file_id=|/extract.parquet$", "")
+    return parsed.sparkSession.read.parquet(f"{path}/_written").select(name.cast(dict(parsed.dtypes)[key]).alias(key), "rows")
 
 
 def typed_extracts(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:

@@ -53,6 +53,12 @@ def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("report_stamp", rows.select(F.max("stamp")).scalar())
 
 
+def scan_texts(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Files anywhere under ``root`` whose name matches ``glob``, one row each: ``path`` and ``content`` (UTF-8 text)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
+    return files.select("path", F.decode("content", "UTF-8").alias("content"))
+
+
 def scan_catalog(spark: SparkSession, path: str, fields: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
     """A JSON catalog ``{project: {dataset: {field: value}}}`` as one row per dataset."""
     value_type = "struct<" + ", ".join(f"{f}: string" for f in fields) + ">"

@@ -19,7 +19,7 @@ def test_steps_build_on_each_other(spark, sf, scratch):
     documents = {r.workbook_id: r.xml for r in spark.read.parquet(f"{scratch}/documents").collect()}
     rebound = {r.workbook_id: r.xml for r in spark.read.parquet(f"{scratch}/rebind").where("hits > 0").collect()}
     new_ids = {r.object_id for r in spark.read.parquet(f"{scratch}/new_catalog").where("stamp = report_stamp").collect()}
-    rolled = {r.workbook_id for r in spark.read.parquet(f"{scratch}/filters").where("changed").collect()}
+    rolled = {r.workbook_id for r in spark.read.parquet(f"{scratch}/documents").where("exists(filters, f -> f.changed)").collect()}
     assert rebound.keys() <= documents.keys()
     assert rebound.keys() & rolled
     for workbook in rebound:

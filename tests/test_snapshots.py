@@ -10,6 +10,7 @@ import pytest
 
 from marketlens.operators.csv_text import csv_records
 from marketlens.plans import snapshots
+from marketlens.sinks.texts import ARROW_TYPES, usable_names
 from tests.helpers import spark_rows
 
 
@@ -91,7 +92,7 @@ def _infer(name, values):
         return "date"
     if all(re.match(r"^-?(0|[1-9][0-9]*)$", v) and -(2**63) <= int(v) < 2**63 for v in vals):
         return "bigint"
-    if all(re.match(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$", v) for v in vals):
+    if all(re.match(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$", v) for v in vals):
         return "double"
     if all(v.lower() in ("true", "false") for v in vals):
         return "boolean"
@@ -110,12 +111,14 @@ def test_typed_extracts(spark, root, scratch):
             want.append((f["path"], name, i + 1, _infer(name, values), sum(1 for v in values if v != ""), len(data)))
     got = spark_rows(snapshots.typed_extracts(spark, root, out=scratch))
     assert sorted(got) == sorted(want)
-    layouts = [d for d in os.listdir(scratch) if d.startswith("layout=")]
-    assert layouts
+    for path_ordinals in {(f["path"], f["file_id"]) for f in _files(root) if f["path"].endswith(".csv") and f["content"]}:
+        extract = pq.read_schema(f"{scratch}/file_id={path_ordinals[1]}/extract.parquet")
+        types = [t for p, _, _, t, _, _ in sorted(want, key=lambda w: w[2]) if p == path_ordinals[0]]
+        assert [ARROW_TYPES[t] for t in types] == extract.types
 
 
 def test_extract_column_names_are_unique():
-    assert snapshots.extract_column_names(["a", "", "A", "b", "file_id"]) == ["a", "column_2", "A_3", "b", "file_id_5"]
+    assert usable_names(["a", "", "A", "b", "file_id"]) == ["a", "column_2", "A_3", "b", "file_id_5"]
 
 
 def test_extract_of_awkward_header(spark, scratch):
@@ -131,7 +134,7 @@ def test_extract_of_awkward_header(spark, scratch):
     schemas = snapshots.extract_schemas(parsed)
     written = snapshots.write_extracts(parsed, schemas, f"{scratch}/x").collect()
     assert [(r.file_id, r.rows) for r in written] == [(1, 2)]
-    back = spark.read.parquet(f"{scratch}/x/layout=0")
+    back = spark.read.parquet(f"{scratch}/x")
     assert dict(back.dtypes)["date"] == "date" and dict(back.dtypes)["a"] == "bigint"
 
 
@@ -141,5 +144,5 @@ def test_files_with_only_a_header_have_an_extract_without_rows(spark, scratch):
 
     files = spark.createDataFrame([(1, "/p/a.csv", "a,b\n"), (2, "/p/b.csv", "c\n1\n")], "file_id bigint, path string, content string")
     parsed = files.withColumn("records", csv_records("content"))
-    written = snapshots.write_extracts(parsed, snapshots.extract_schemas(parsed), f"{scratch}/header-only").collect()
-    assert [(r.file_id, r.rows) for r in written] == [(2, 1)]
+    written = snapshots.write_extracts(parsed, snapshots.extract_schemas(parsed), f"{scratch}/header-only").orderBy("file_id").collect()
+    assert [(r.file_id, r.rows) for r in written] == [(1, 0), (2, 1)]
