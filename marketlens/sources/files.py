@@ -59,10 +59,14 @@ def scan_texts(spark: SparkSession, root: str, glob: str) -> DataFrame:
     return files.select("path", F.decode("content", "UTF-8").alias("content"))
 
 
-def scan_catalog(spark: SparkSession, path: str, fields: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
-    """A JSON catalog ``{project: {dataset: {field: value}}}`` as one row per dataset."""
+def scan_catalog(spark: SparkSession, path: str, fields: Sequence[str] = CATALOG_FIELDS, lines: bool = False) -> DataFrame:
+    """JSON catalogs ``{project: {dataset: {field: value}}}`` as one row per dataset.
+
+    Every file is a document, which may spread over several lines; with
+    ``lines`` every line is one.
+    """
     value_type = "struct<" + ", ".join(f"{f}: string" for f in fields) + ">"
-    doc = spark.read.text(path, wholetext=True).select(
+    doc = spark.read.text(path, wholetext=not lines).select(
         F.from_json("value", f"map<string, map<string, {value_type}>>").alias("doc")
     )
     projects = doc.select(F.explode("doc").alias("project", "datasets"))
