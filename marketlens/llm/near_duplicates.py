@@ -8,9 +8,9 @@ shingle sets.
 
 Work stays near the number of documents, not of pairs.  Documents with equal
 sets are one class from the start.  Within a band, all classes are first
-compared with the smallest one only.  Bands that still hold several groups are
-then compared inside tasks, in blocks of bounded size that return no more links
-than it takes to join the groups.
+compared with the smallest one only.  In bands that still hold several groups,
+documents outside the largest one are then compared with all others, in blocks
+of bounded size that return no more links than it takes to join the groups.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import component_labels
@@ -148,7 +148,7 @@ def _within_block(width: int, percent: int, limit: int):
         main = np.bincount(group).argmax()
         found = []
         for row in np.flatnonzero(group != main):
-            near = (group != group[row]) & ((side != side[row]) if side.any() else True)
+            near = (group != group[row]) & (side != side[row])
             near &= np.bitwise_count(sketches ^ sketches[row]).sum(axis=1) <= limit
             if not near.any():
                 continue
@@ -166,6 +166,35 @@ def _within_block(width: int, percent: int, limit: int):
     return compare
 
 
+def _open_blocks(labelled: DataFrame) -> DataFrame:
+    """Deal the rows of bands that hold several groups into blocks (band, i, j) of two sides to compare.
+
+    One side holds documents outside the band's largest group, the other any
+    documents of the band.  Two members of the largest group never need to
+    meet, so where nearly all are linked, nearly every row is sent once.
+    """
+    groups = labelled.groupBy("band", "label").agg(F.count("*").alias("n"), F.sum("n_chars").alias("chars"))
+
+    def blocks(rows: str, chars: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / BLOCK_ROWS), F.ceil(F.col(chars) / BLOCK_CHARS), F.lit(1)).cast("int")
+
+    bands = groups.groupBy("band").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("chars").alias("chars"),
+        F.max(F.struct("n", "label", "chars")).alias("main"),
+    ).where("groups > 1").withColumns({"rest": F.col("n") - F.col("main.n"), "rest_chars": F.col("chars") - F.col("main.chars")})
+    bands = bands.select("band", F.col("main.label").alias("main"), blocks("rest", "rest_chars").alias("is"), blocks("n", "chars").alias("js"))
+    rows = labelled.join(bands, "band")
+    one = rows.where("label <> main").select(
+        "band", F.pmod(F.xxhash64("node"), F.col("is")).cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("js") - 1)).alias("j"), F.lit(True).alias("side"), "node", "label",
+    )
+    other = rows.select(
+        "band", F.explode(F.sequence(F.lit(0), F.col("is") - 1)).alias("i"),
+        F.pmod(F.xxhash64("node"), F.col("js")).cast("int").alias("j"), F.lit(False).alias("side"), "node", "label",
+    )
+    return one.unionByName(other)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` on ``width``-word shingles.
 
@@ -222,26 +251,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "band", "node", "n_chars", F.coalesce("component", "node").alias("label")
     )
     labelled = settled(labelled, "labelled-bands")
-    open_bands = labelled.groupBy("band").agg(
-        F.min("label").alias("least"),
-        F.max("label").alias("most"),
-        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_chars") / BLOCK_CHARS)).cast("int").alias("blocks"),
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = (
-        labelled.join(open_bands.where("least < most").select("band", "blocks"), "band")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "band",
-            F.least("block", "other").alias("i"),
-            F.greatest("block", "other").alias("j"),
-            (F.col("block") > F.col("other")).alias("side"),
-            "node",
-            "label",
-        )
-        .join(texts, "node")
-    )
+    blocks = _open_blocks(labelled).join(texts, "node")
     more = blocks.groupBy("band", "i", "j").applyInArrow(_within_block(width, percent, limit), "a long, b long")
     more = settled(more.distinct(), "links")
     if not more.isEmpty():

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_copies
 from marketlens.llm.leaks import leaked_items, without_leaks
 from marketlens.llm.line_runs import drop_repeated_lines
-from marketlens.llm.near_duplicates import near_duplicate_groups
+from marketlens.llm.near_duplicates import BLOCK_ROWS, _open_blocks, near_duplicate_groups
 from marketlens.llm.pieces import encode_pieces
 from marketlens.llm.repeats import remove_repeats
 from marketlens.llm.shards import assign_shards, greedy_cuts, minimax_cuts
@@ -101,6 +102,14 @@ def test_near_duplicates_are_linked(spark, rows):
     assert counted(near_duplicate_groups(frame(spark, rows), 4).collect()) == counted(expected)
 
 
+def test_a_linked_group_is_not_compared_with_itself(spark):
+    """Nearly all documents of a band are linked: rows sent stay in proportion to the documents."""
+    for size in (4000, 16000):
+        rows = [(1, node, 900, 0 if node else 1) for node in range(size)]
+        sent = _open_blocks(spark.createDataFrame(rows, "band long, node long, n_chars long, label long"))
+        assert sent.count() <= size + math.ceil(size / BLOCK_ROWS)
+
+
 def test_benchmark_items_are_found_in_documents(spark):
     rows = corpus()
     texts = [text for _, text, *_ in rows if text and len(text) > 300][:6]
