@@ -1,9 +1,11 @@
-"""Idempotent merges of ingestion batches into a month-partitioned totals table.
+"""Download totals kept up to date by daily ingestion batches.
 
-Batches are the calendar days of ``ingested_at``.  A merge adds the totals of
-the pending days to the stored table and rewrites only the month partitions they
-touch.  Every month stores the last day merged into it (``merged_through``) in
-its own rows, so data and progress are committed together, month by month.
+A batch is a calendar day of ``ingested_at``.  Its totals are written once, to
+a folder of their own (``batch=2025-12-03``), and never touched again: the
+folders present are the record of what has been merged.  When a month is over,
+its days are combined into one folder (``batch=2025-12``), which counts instead
+of them; the folders of those days may then be deleted.  Readers add up the
+folders that count.
 """
 
 from __future__ import annotations
@@ -11,73 +13,72 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ("month", "country", "company", "store", "app_id")
-PROGRESS = "merged_through"
+TOTALS = ("downloads", "rows", "last_ingested_at")
+SCHEMA = (
+    "month string, country string, company string, store string, app_id string, "
+    "downloads bigint, rows bigint, last_ingested_at timestamp_ntz, batch string"
+)
+UNDATED = "undated"
 
 
-def _combine(df: DataFrame) -> DataFrame:
-    return df.groupBy(*KEY).agg(
-        F.sum("downloads").alias("downloads"),
-        F.sum("rows").alias("rows"),
-        F.max("last_ingested_at").alias("last_ingested_at"),
-        F.max(PROGRESS).alias(PROGRESS),
+def _added(df: DataFrame, *by: str) -> DataFrame:
+    return df.groupBy(*by, *KEY).agg(
+        F.sum("downloads").alias("downloads"), F.sum("rows").alias("rows"), F.max("last_ingested_at").alias("last_ingested_at")
     )
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def _month(batch: Column) -> Column:
+    return F.substring(batch, 1, 7)
+
+
+def stored_batches(spark: SparkSession, path: str) -> tuple[DataFrame | None, list[str]]:
+    """The stored folders as a table, and the names of those that count (bounded by the calendar)."""
     try:
-        return spark.read.parquet(path)
+        table = spark.read.schema(SCHEMA).parquet(path)
     except AnalysisException:
-        return None
+        return None, []
+    names = {r.batch for r in table.select("batch").distinct().collect()}
+    return table, sorted(name for name in names if len(name) <= 7 or name[:7] not in names)
 
 
-def progress(spark: SparkSession, path: str) -> DataFrame | None:
-    """(month, merged_through): the last batch day merged into each stored month."""
-    table = read_table(spark, path)
-    return None if table is None else table.groupBy("month").agg(F.max(PROGRESS).alias(PROGRESS))
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals over all merged batches."""
+    table, counting = stored_batches(spark, path)
+    table = spark.createDataFrame([], SCHEMA) if table is None else table.where(F.col("batch").isin(counting))
+    return _added(table).select(*KEY, *TOTALS)
 
 
 def merge_batches(spark: SparkSession, rows: DataFrame, path: str, until: dt.date | None = None) -> dt.date | None:
-    """Merge every pending day, up to ``until``, into the months it touches.
+    """Merge every day up to ``until`` that is not stored yet; returns the last merged day, None if nothing is stored.
 
-    A day is pending for a month whose stored progress lies before it, or
-    which is not stored.  Spark replaces month partitions one after the other;
-    if a run stops between them, the next one merges what the months left
-    behind still lack, and a month that was lost is rebuilt from ``rows``.
-    Returns the last merged day, None if nothing is stored.
+    Days must be complete when they are merged.  A day that is stored is not
+    read again, so a re-run changes nothing.  Spark puts the folders in place
+    one after the other, each as a whole; after a stop, the next run merges
+    those that are missing.  Months that are over are written as one folder.
+    Rows without ``ingested_at`` are a batch of their own, merged once by the
+    first run without ``until``.
     """
-    day = F.to_date("ingested_at")
-    pending = rows.withColumn("__day", day) if until is None else rows.withColumn("__day", day).where(day <= F.lit(until))
-    done = progress(spark, path)
-    table = read_table(spark, path)
-    if done is not None:
-        done = done.withColumnRenamed("month", "__month")
-        pending = pending.join(F.broadcast(done), F.col("month").eqNullSafe(F.col("__month")), "left").where(
-            F.col(PROGRESS).isNull() | (F.col("__day") > F.col(PROGRESS))
-        )
-    delta = pending.groupBy(*KEY).agg(
-        F.sum("downloads").alias("downloads"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.max("__day").alias(PROGRESS),
-    ).checkpoint(eager=True)
-    months = [r[0] for r in delta.select("month").distinct().collect()]  # bounded by the calendar
-    if months:
-        if table is not None:
-            touched = F.col("month").isin([m for m in months if m is not None])
-            if None in months:
-                touched = touched | F.col("month").isNull()
-            delta = _combine(table.where(touched).select(*delta.columns).unionByName(delta))
-        latest = delta.groupBy("month").agg(F.max(PROGRESS).alias(PROGRESS)).withColumnRenamed("month", "__month")
-        merged = delta.drop(PROGRESS).join(F.broadcast(latest), F.col("month").eqNullSafe(F.col("__month"))).drop("__month")
+    table, counting = stored_batches(spark, path)
+    day = F.coalesce(F.date_format("ingested_at", "yyyy-MM-dd"), F.lit(UNDATED))
+    pending = rows.withColumn("batch", day).where(~F.col("batch").isin(counting) & ~_month(F.col("batch")).isin(counting))
+    if until is not None:
+        pending = pending.where(F.to_date("ingested_at") <= F.lit(until))
+    new = _added(pending.withColumns({"rows": F.lit(1), "last_ingested_at": F.col("ingested_at")}), "batch")
+    if table is not None:
+        days = [name for name in counting if len(name) == 10]
+        new = new.unionByName(table.where(F.col("batch").isin(days)).select(new.columns))
+    new = new.checkpoint(eager=True)
+    newest = new.where(F.col("batch") != UNDATED).agg(F.max("batch")).first()[0]
+    if newest is not None or not new.isEmpty():
+        over = (F.col("batch") != UNDATED) & (_month(F.col("batch")) < F.lit((newest or "")[:7]))
+        kept = new.where(over | ~F.col("batch").isin(counting)).withColumn("batch", F.when(over, _month(F.col("batch"))).otherwise(F.col("batch")))
         (
-            merged.checkpoint(eager=True).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(path)
+            _added(kept, "batch").repartition("batch").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
         )
-    done = progress(spark, path)
-    return None if done is None else done.agg(F.max(PROGRESS)).first()[0]
+    table, counting = stored_batches(spark, path)
+    return None if table is None else table.agg(F.to_date(F.max("last_ingested_at"))).first()[0]

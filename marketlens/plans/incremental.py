@@ -16,7 +16,7 @@ def incremental_downloads_merge(
     """Merge all pending daily batches of ``app_downloads`` and return the stored totals."""
     path = out or f"{job_dir(spark, 'incremental_downloads_merge')}/totals"
     merge.merge_batches(spark, scan_table(spark, root, "app_downloads"), path)
-    return spark.read.parquet(path).select(*merge.KEY, "downloads", "rows", "last_ingested_at")
+    return merge.read_totals(spark, path)
 
 
 INCREMENTAL_DOWNLOADS_MERGE_SQL = """
