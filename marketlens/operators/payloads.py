@@ -162,6 +162,7 @@ FETCH_SCHEMA = T.StructType(
         T.StructField("http_status", T.IntegerType()),
         T.StructField("body", T.StringType()),
         T.StructField("error", T.StringType()),
+        T.StructField("fetch_id", T.LongType()),
     ]
 )
 
@@ -185,8 +186,8 @@ def _present(value):
 def fetch_payloads(requests: DataFrame, fetch: Fetch, concurrency: int = 8) -> DataFrame:
     """Send each request once through ``fetch`` inside the tasks.
 
-    ``fetch(request) -> {"http_status", "body", "error"}`` must be importable
-    on the workers and must not raise for a failing domain: an exception is
+    ``fetch(request) -> {"http_status", "body", "error"}``, with the response's
+    own ``fetch_id`` if it has one, must be importable on the workers and must not raise for a failing domain: an exception is
     recorded in ``error`` and the other requests go on.  ``concurrency``
     partitions bound the number of requests in flight.  Task retries resend
     requests, so callers land the result once (:func:`land_fetches`) and use
@@ -199,18 +200,20 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, concurrency: int = 8) -> D
             for req in batch.to_dict("records"):
                 try:
                     res = fetch(req) or {}
-                    status, body, error = (_present(res.get(k)) for k in ("http_status", "body", "error"))
+                    status, body, error, number = (_present(res.get(k)) for k in ("http_status", "body", "error", "fetch_id"))
                 except Exception as exc:
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                    status, body, error, number = None, None, f"{type(exc).__name__}: {exc}", None
                 rows.append(
                     {
                         "endpoint": req["endpoint"], "domain": req["domain"], "start_date": req["start_date"],
                         "end_date": req["end_date"], "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
                         "http_status": None if status is None else int(status), "body": body, "error": error,
+                        "fetch_id": None if number is None else int(number),
                     }
                 )
             out = pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
             out["http_status"] = out["http_status"].astype("Int32")
+            out["fetch_id"] = out["fetch_id"].astype("Int64")
             yield out
 
     return requests.repartition(concurrency, "domain").mapInPandas(run, FETCH_SCHEMA)

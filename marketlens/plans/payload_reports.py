@@ -236,7 +236,7 @@ def land_fetches(fetched: DataFrame, path: str) -> DataFrame:
     requests.
     """
     ids = F.xxhash64("endpoint", "domain", "start_date", "end_date", "fetched_at")
-    write_table(fetched.withColumn("fetch_id", ids), path, ("endpoint",))
+    write_table(fetched.withColumn("fetch_id", F.coalesce("fetch_id", ids)), path, ("endpoint",))
     return fetched.sparkSession.read.parquet(path)
 
 
