@@ -10,6 +10,7 @@ are sorted in small shards, and the shards' transforms are merged: starting
 from an arbitrary interleaving, each step reorders it by the letters in front of
 the suffixes, so that after enough steps it is sorted to the full length and
 neighbours that were never told apart share a common prefix of that length.
+Intervals in which only one shard is left take no part in later steps.
 """
 
 from __future__ import annotations
@@ -160,56 +161,74 @@ def _eight_letters(codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes of a shard, sorted by at least their first ``length`` letters, by doubling what is compared."""
-    size = len(codes)
-    key = _eight_letters(np.concatenate([codes, np.zeros(8, np.uint8)]))
-    compared = 8
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
-        if compared >= length or rank.max() == size:
-            return order
-        later = np.concatenate([rank[compared:], np.zeros(min(compared, size), np.int64)])
-        key = rank * (size + 1) + later[:size]
-        compared *= 2
-
-
-def merged_order(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the sorted suffixes of all shards without sorting them again.
-
-    Each shard ends with a blank (code 0).  Returns the places of the suffixes, counted over all
-    shards, in merged order, and a number for each that is equal for suffixes
-    with a common prefix of ``length`` letters.
+def _numbered(key: np.ndarray, bits: int) -> np.ndarray:
+    """Numbers from 1 in the order of the keys, equal for equal keys, which leave ``bits`` bits for their places."""
+    ordered = np.sort((key << np.uint64(bits)) | np.arange(len(key), dtype=np.uint64))
+    place, ordered = (ordered & np.uint64((1 << bits) - 1)).astype(np.int64), ordered >> np.uint64(bits)
+    rank = np.empty(len(key), np.uint64)
+    rank[place] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+    return rank
+
+
+def suffix_ranks(codes: np.ndarray, length: int) -> np.ndarray:
+    """Rank of every suffix of a shard by its first ``length`` letters, by doubling what is compared."""
+    bits = len(codes).bit_length()
+    rank = np.unique(_eight_letters(np.concatenate([codes, np.zeros(8, np.uint8)])), return_inverse=True)[1]
+    rank, compared = rank.astype(np.uint64) + np.uint64(1), 8
+    while compared < length:
+        ahead = min(compared, length - compared)
+        later = np.concatenate([rank[ahead:], np.zeros(min(ahead, len(rank)), np.uint64)])[: len(rank)]
+        rank = _numbered((rank << np.uint64(bits)) | later, bits)
+        compared += ahead
+    return rank.astype(np.int64) - 1
+
+
+def merged_intervals(shards: list[np.ndarray], places: np.ndarray, length: int) -> np.ndarray:
+    """Merge the sorted suffixes of all shards; equal numbers mark ``places`` with the same next ``length`` letters.
+
+    Within a shard its own order tells which strings are equal, and those move
+    as one.  Between shards the interleaving starts with the suffixes at the
+    ends of the strings.  Each step takes the letters in front of them, as the
+    transforms hold them, and reorders by these, so that it is sorted eight
+    letters deeper.  An interval with suffixes of one shard only needs no
+    further merging: its strings occur in no other shard.
     """
-    orders = [suffix_order(codes, length) for codes in shards]
-    starts = np.cumsum([0, *map(len, shards)])
-    # The eight letters before each suffix, as one symbol: a step then sorts eight letters deeper.
-    before = np.concatenate([_eight_letters(np.resize(np.roll(c, 8), len(c) + 8))[o] for c, o in zip(shards, orders)])
-    steps = [before & np.uint64((1 << 8 * (length % 8)) - 1)] * (length % 8 > 0) + [before] * (length // 8)
-    low = np.uint64(32)
-    names = {id(step): np.unique(step, return_inverse=True)[1].astype(np.uint64) << low for step in steps}
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint8), list(map(len, shards)))
-    block = np.zeros(len(shard), np.int32)
-    place, keys = np.arange(len(shard), dtype=np.uint64), np.empty(len(shard), np.uint64)
-    for step in steps:
-        keys[np.argsort(shard, kind="stable")] = names[id(step)]
-        keys = np.sort(keys | place)
-        moved, letters = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), keys >> low
-        shard, block = shard[moved], block[moved]
-        block = np.cumsum(np.concatenate([[0], (letters[1:] != letters[:-1]) | (block[1:] != block[:-1])]), dtype=np.int32)
-    places = np.empty(len(shard), np.int64)
-    places[np.argsort(shard, kind="stable")] = np.concatenate([order + start for order, start in zip(orders, starts)])
-    return places, block
+    ranks, shard_of, total = [], [], 0
+    for number, codes in enumerate(shards):
+        rank = suffix_ranks(codes, length)
+        ranks.append(rank + total)
+        shard_of.append(np.full(rank.max() + 1, number, np.int32))
+        total += len(shard_of[-1])
+    own, shard_of = np.concatenate(ranks)[places], np.concatenate(shard_of)
+    place_of = np.full(total, -1)
+    place_of[own] = places
+    merged = np.arange(total)
+
+    letters = _eight_letters(np.concatenate([*shards, np.zeros(8, np.uint8)]))
+    mixed = np.flatnonzero(place_of >= 0)
+    interval, depth = np.zeros(len(mixed), np.int64), 0
+    while depth < length and len(mixed):
+        width = min(8, length - depth)
+        before = letters[place_of[mixed] + length - depth - width] >> np.uint64(8 * (8 - width))
+        before = np.unique(before, return_inverse=True)[1]
+        key = before * (interval.max() + 1) + interval
+        order = np.argsort(key)
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+        mixed, sizes = mixed[order], np.diff(starts, append=len(order))
+        several = np.minimum.reduceat(shard_of[mixed], starts) != np.maximum.reduceat(shard_of[mixed], starts)
+        stay = np.repeat(several, sizes)
+        mixed, interval = mixed[stay], np.repeat(np.arange(len(starts)), sizes)[stay]
+        depth += width
+    merged[mixed] = total + interval
+    return merged[own]
 
 
 def _repeated_in_group(length: int):
     """Find what the fragments of a group share and return the repeated bytes of those that occur once."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = trimmed(table, length)
+        # Strings that may be equal stand together, so that few intervals mix shards.
+        table = trimmed(table.sort_by("anchor"), length)
         if not len(table):
             return pa.table({name: pa.array([], pa.int64()) for name in ("ident", "text_hash", "first", "last")})
         bodies = table["body"].to_pylist()
@@ -225,20 +244,20 @@ def _repeated_in_group(length: int):
         cuts = np.searchsorted(ends, np.arange(SHARD_BYTES, ends[-1] + SHARD_BYTES, SHARD_BYTES))
         cuts = np.unique(np.minimum(cuts + 1, len(ends))) - 1
         shards = np.split(codes, ends[cuts][:-1])
-        places, block = merged_order(shards, length)
+        places = np.flatnonzero(ends[owner] - np.arange(len(codes)) > length)
+        interval = merged_intervals(shards, places, length)
 
-        inside = ends[owner[places]] - places > length
-        places, block = places[inside], block[inside]
-        if not len(places):
-            return pa.table({name: pa.array([], pa.int64()) for name in ("ident", "text_hash", "first", "last")})
         source = mix(table["text_hash"].to_numpy().view(np.uint64) + mix(table["ident"].to_numpy().view(np.uint64)))
         starts = ends - sizes
         offset = places - starts[owner[places]] + table["first"].to_numpy()[owner[places]]
         where = source[owner[places]] + offset.astype(np.uint64)
         copies = table["copies"].to_numpy()[owner[places]]
-        runs = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-        twice = (np.minimum.reduceat(where, runs) != np.maximum.reduceat(where, runs)) | (np.maximum.reduceat(copies, runs) > 1)
-        found = np.sort(places[np.repeat(twice, np.diff(runs, append=len(places))) & (copies == 1)])
+        # An interval repeats if it holds two different places, or one of a fragment with copies.
+        one = np.empty(interval.max() + 1, np.uint64)
+        one[interval] = where
+        twice = np.zeros(len(one), bool)
+        twice[interval[(where != one[interval]) | (copies > 1)]] = True
+        found = places[twice[interval] & (copies == 1)]
         if not len(found):
             return pa.table({name: pa.array([], pa.int64()) for name in ("ident", "text_hash", "first", "last")})
         new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1] + 1) | (owner[found[1:]] != owner[found[:-1]])]))
@@ -321,10 +340,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_
     hot = open_groups.where(F.col("bytes") > group_bytes).select("anchor")
     cold = bodies.join(hot, "anchor", "left_anti")
     volume = open_groups.where(F.col("bytes") <= group_bytes).agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    shares = max(1, 2 * volume // group_bytes)
-    shared = cold.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shares)).alias("share")).applyInArrow(
-        _repeated_in_group(length), SPANS
-    )
+    # Shares of a few anchors each are dealt out evenly, one task for each, and stay apart.
+    shares = int(max(1, 3 * volume // group_bytes))
+    dealt = cold.withColumn("share", F.pmod(F.xxhash64("anchor"), F.lit(shares)).cast("int"))
+    shared = dealt.repartitionById(shares, F.col("share")).groupBy("share").applyInArrow(_repeated_in_group(length), SPANS)
 
     strings = bodies.join(hot, "anchor", "left_semi").mapInArrow(
         _strings_of(length), "h1 long, h2 long, ident long, text_hash long, first long, copies long"

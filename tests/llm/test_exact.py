@@ -18,7 +18,7 @@ from marketlens.llm.leaks import leaked_items, without_leaks
 from marketlens.llm.line_runs import drop_repeated_lines
 from marketlens.llm.near_duplicates import BLOCK_ROWS, _open_blocks, near_duplicate_groups
 from marketlens.llm.pieces import encode_pieces
-from marketlens.llm.repeats import remove_repeats
+from marketlens.llm.repeats import merged_intervals, remove_repeats
 from marketlens.llm.shards import assign_shards, greedy_cuts, minimax_cuts
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.top_k import top_inner_products
@@ -83,6 +83,20 @@ def test_repeated_strings_go(spark, rows, group_bytes):
     assert counted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == counted(expected)
 
 
+@pytest.mark.parametrize("length", [8, 13, 24])
+def test_merged_shards_tell_equal_strings_apart_from_others(length):
+    """Shards of made-up letters, cut from few passages, so that strings recur within and between shards."""
+    draw = random.Random(length)
+    passages = ["".join(draw.choices("ab", k=40)) for _ in range(12)]
+    shards = ["\0".join(draw.choices(passages, k=5)) + "\0" for _ in range(7)]
+    joined = "".join(shards)
+    places = [k for k in range(len(joined)) if "\0" not in joined[k : k + length]]
+    codes = [np.frombuffer(shard.encode(), np.uint8) for shard in shards]
+    found = merged_intervals(codes, np.array(places), length).tolist()
+    strings = [joined[k : k + length] for k in places]
+    assert len(set(zip(found, strings))) == len(set(found)) == len(set(strings))
+
+
 @pytest.mark.parametrize("rows", [corpus(), []], ids=["odd", "empty"])
 def test_near_duplicates_are_linked(spark, rows):
     sets = [(i, shingles(text, 4)) for i, text, *_ in rows]
