@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import id_of, packed, settled, text_of
+from marketlens.llm.tables import Interim, id_of, packed, settled, text_of
 from marketlens.llm.words import mix, text_blocks
 
 GRAM = 64
 SHARD_BYTES, GROUP_BYTES = 1 << 19, 6 << 20
-ANCHORS = "ident long, text_hash long, place long, anchor long, fragment long, first long, size int"
+ANCHORS = "ident long, text_hash long, place long, anchor long, fragment long"
 FRAGMENTS = "anchor long, ident long, text_hash long, first long, before long, copies long, body binary"
 SPANS = "ident long, text_hash long, first long, last long"
 
@@ -45,11 +45,11 @@ def _string_hashes(data: np.ndarray, widths: tuple[int, ...]) -> dict[int, np.nd
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Place, hash, fragment hash, fragment start, fragment size and text of every anchor.
+    """Place, hash, fragment hash and text of every anchor.
 
     Of equal least hashes the last counts, for any two equal runs alike.
     """
-    none = tuple(np.empty(0, np.int64) for _ in range(6))
+    none = tuple(np.empty(0, np.int64) for _ in range(4))
     sizes = np.diff(offsets)
     if len(data) < length or sizes.max() < length:
         return none
@@ -81,14 +81,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         if chosen.any():
             ends[:, chosen] = hashes[width][first[chosen]], hashes[width][last[chosen] - width]
     fragment = mix(ends[0] * np.uint64(31) + mix(ends[1] + (last - first).astype(np.uint64)) + (place - first).astype(np.uint64))
-    return place, grams[place].view(np.int64), fragment.view(np.int64), first, last - first, text
+    return place, grams[place].view(np.int64), fragment.view(np.int64), text
 
 
 def _find_anchors(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_blocks(batch["text"]):
-                place, anchor, fragment, first, size, text = anchors(data, offsets, length)
+                place, anchor, fragment, text = anchors(data, offsets, length)
                 rows = pa.array(text + row)
                 yield pa.record_batch(
                     {
@@ -97,31 +97,35 @@ def _find_anchors(length: int):
                         "place": pa.array(place - offsets[text]),
                         "anchor": pa.array(anchor),
                         "fragment": pa.array(fragment),
-                        "first": pa.array(first - offsets[text]),
-                        "size": pa.array(size.astype(np.int32)),
                     }
                 )
 
     return find
 
 
-def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            body = batch["text"][row].as_py().encode()
-            wanted = batch["wanted"][row].values
-            first, size = wanted.field("first"), wanted.field("size").to_pylist()
-            yield pa.record_batch(
-                {
-                    "anchor": wanted.field("anchor"),
-                    "ident": pa.repeat(batch["ident"][row], len(wanted)),
-                    "text_hash": pa.repeat(batch["text_hash"][row], len(wanted)),
-                    "first": first,
-                    "before": wanted.field("before"),
-                    "copies": wanted.field("copies"),
-                    "body": pa.array([body[a : a + n] for a, n in zip(first.to_pylist(), size)], pa.binary()),
-                }
-            )
+def _cut_fragments(length: int):
+    """Cut out the text around each wanted anchor that strings of ``length`` bytes holding it can cover."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                body = batch["text"][row].as_py().encode()
+                wanted = batch["wanted"][row].values
+                place = wanted.field("place").to_numpy()
+                first = np.maximum(place + GRAM - length, 0)
+                yield pa.record_batch(
+                    {
+                        "anchor": wanted.field("anchor"),
+                        "ident": pa.repeat(batch["ident"][row], len(wanted)),
+                        "text_hash": pa.repeat(batch["text_hash"][row], len(wanted)),
+                        "first": pa.array(first),
+                        "before": pa.array(place - first),
+                        "copies": wanted.field("copies"),
+                        "body": pa.array([body[a:b] for a, b in zip(first.tolist(), (place + length).tolist())], pa.binary()),
+                    }
+                )
+
+    return cut
 
 
 def _reach(anchor: np.ndarray, sides: list[bytes], length: int) -> np.ndarray:
@@ -282,7 +286,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, found in zip(batch["text"], batch["spans"].to_pylist()):
             body = text.as_py().encode()
             parts, at, gone, runs, last_end = [], 0, 0, 0, -1
-            for first, last in sorted((x["first"], x["last"]) for x in found or []):
+            for first, last in sorted((x["first"], min(x["last"], len(body))) for x in found or []):
                 if first > last_end:
                     runs += 1
                 if last > at:
@@ -317,25 +321,28 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_
     rows = packed(docs).select(
         F.col("doc.doc_id").cast("long").alias("doc_id"), id_of().alias("ident"), F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text")
     )
-    found = settled(rows.select("ident", "text_hash", "text").mapInArrow(_find_anchors(length), ANCHORS), "anchors")
+    distinct = rows.select("ident", "text_hash", "text")
+    found = Interim(distinct.mapInArrow(_find_anchors(length), ANCHORS), "anchors")
     key = ["anchor", "fragment"]
-    fragments = found.groupBy(key).agg(F.count("*").alias("copies"), F.min(F.struct("ident", "text_hash", "first", "size", (F.col("place") - F.col("first")).alias("before"))).alias("at"))
-    fragments = settled(fragments, "fragments")
-    groups = fragments.groupBy("anchor").agg(
-        F.count("*").alias("kinds"), F.sum("copies").alias("total"), F.sum("at.size").alias("bytes")
+    # Any one of equal fragments stands for all; its three columns come from the same row.
+    one = [F.first(name).alias(name) for name in ("ident", "text_hash", "place")]
+    fragments = Interim(found.rows.groupBy(key).agg(F.count("*").alias("copies"), *one), "fragments")
+    whole = found.rows.join(fragments.rows.where("copies > 1").select(key), key).select(
+        "ident", "text_hash", F.greatest(F.col("place") + GRAM - length, F.lit(0)).alias("first"), (F.col("place") + length).alias("last")
     )
-    whole = found.join(fragments.where("copies > 1").select(key), key).select(
-        "ident", "text_hash", "first", (F.col("first") + F.col("size")).alias("last")
-    )
-    open_groups = groups.where("kinds > 1")
+    whole = settled(whole, "copied-fragments")
+    found.drop()
+
+    kinds = fragments.rows.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    open_groups = settled(kinds.withColumn("bytes", F.col("kinds") * (2 * length - GRAM)), "open-anchors")
     wanted = (
-        fragments.join(open_groups.select("anchor"), "anchor")
-        .groupBy(F.col("at.ident").alias("ident"), F.col("at.text_hash").alias("text_hash"))
-        .agg(F.collect_list(F.struct("anchor", "at.first", "at.size", "at.before", "copies")).alias("wanted"))
+        fragments.rows.join(open_groups.select("anchor"), "anchor")
+        .groupBy("ident", "text_hash")
+        .agg(F.collect_list(F.struct("anchor", "place", "copies")).alias("wanted"))
     )
-    distinct = rows.select("ident", "text_hash", "text")
-    bodies = distinct.join(wanted.hint("shuffle_hash"), ["ident", "text_hash"]).mapInArrow(_cut_fragments, FRAGMENTS)
+    bodies = distinct.join(wanted.hint("shuffle_hash"), ["ident", "text_hash"]).mapInArrow(_cut_fragments(length), FRAGMENTS)
     bodies = settled(bodies, "fragment-texts")
+    fragments.drop()
 
     hot = open_groups.where(F.col("bytes") > group_bytes).select("anchor")
     cold = bodies.join(hot, "anchor", "left_anti")

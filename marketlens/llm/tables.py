@@ -37,5 +37,18 @@ def settled(df: DataFrame, job: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Interim:
+    """A table between two steps of a job, settled like others, whose folder goes once nothing reads it any more."""
+
+    def __init__(self, df: DataFrame, job: str) -> None:
+        self._spark, self._path = df.sparkSession, job_dir(df.sparkSession, f"llm/{job}")
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
