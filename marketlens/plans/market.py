@@ -9,7 +9,7 @@ size is bounded by the number of companies, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import periods
@@ -181,6 +181,46 @@ def store_mix(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> D
     )
 
 
+def closest_to_each(totals: DataFrame, count: int = 5) -> DataFrame:
+    """Per company, the ``count`` companies whose downloads are most like its own in the same countries.
+
+    ``totals`` has one row per (country, company) with downloads ``tt``; missing
+    and negative ones count as 0.  Closeness is twice the downloads two
+    companies have in common, country by country, over the sum of both
+    companies' downloads: 1 for equal companies, 0 without a common country.
+    Only companies that meet in a country are paired, so the work follows the
+    number of competitors per country and not that of downloads.
+    """
+    held = totals.where("tt > 0").select("country", "company", "tt")
+    mine = held.select("country", "company", F.col("tt").alias("own"))
+    theirs = held.select("country", F.col("company").alias("competitor"), F.col("tt").alias("other"))
+    # Either order of a pair gives the same sums, so each pair is summed once.
+    pairs = (
+        mine.join(theirs, "country").where("company < competitor").groupBy("company", "competitor")
+        .agg(F.sum(F.least("own", "other")).alias("common"), F.count("*").cast("int").alias("shared_countries"))
+    )
+    sizes = held.groupBy("company").agg(F.sum("tt").alias("size"))
+    closeness = (2 * F.col("common") / (F.col("size") + F.col("other_size"))).alias("closeness")
+    scored = (
+        pairs.join(sizes, "company")
+        .join(sizes.select(F.col("company").alias("competitor"), F.col("size").alias("other_size")), "competitor")
+        .select("company", "competitor", closeness, "shared_countries")
+    )
+    both = F.array(F.struct("company", "competitor"), F.struct(F.col("competitor").alias("company"), F.col("company").alias("competitor")))
+    sides = scored.select(F.explode(both).alias("pair"), "closeness", "shared_countries")
+    order = Window.partitionBy("company").orderBy(F.desc("closeness"), "competitor")
+    return (
+        sides.select("pair.*", "closeness", "shared_countries")
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+        .select("company", "rank", "competitor", "closeness", "shared_countries")
+    )
+
+
+def closest_competitors(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN) -> DataFrame:
+    """The five companies to compare each competitor with, by downloads over the twelve report months."""
+    return closest_to_each(market_share_rank(spark, root, run).select("country", "company", "tt"))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------
 # Written as a joined grand total and explicit counting of positions, so
 # that it checks the window-based plans above independently.
@@ -295,3 +335,19 @@ SELECT month, company,
             ELSE COALESCE(SUM(downloads) FILTER (WHERE store = 'ios'), 0) / SUM(downloads) END AS ios_share
 FROM app_downloads GROUP BY month, company
 """
+
+CLOSEST_COMPETITORS_SQL = f"""
+WITH t AS (SELECT country, company, tt FROM ({MARKET_SHARE_RANK_SQL}) WHERE tt > 0),
+s AS (SELECT company, SUM(tt) AS size FROM t GROUP BY company),
+p AS (
+  SELECT a.company, b.company AS competitor, SUM(LEAST(a.tt, b.tt)) AS common, CAST(COUNT(*) AS INTEGER) AS shared_countries
+  FROM t a JOIN t b ON a.country = b.country AND a.company <> b.company GROUP BY ALL
+),
+c AS (
+  SELECT p.company, p.competitor, CAST(2 * p.common AS DOUBLE) / CAST(x.size + y.size AS DOUBLE) AS closeness, p.shared_countries
+  FROM p JOIN s x ON x.company = p.company JOIN s y ON y.company = p.competitor
+)
+SELECT company, CAST(ROW_NUMBER() OVER w AS INTEGER) AS rank, competitor, closeness, shared_countries
+FROM c WINDOW w AS (PARTITION BY company ORDER BY closeness DESC, competitor)
+QUALIFY rank <= 5
+"""
