@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import Interim, id_of, packed, settled, text_of
+from marketlens.llm.tables import Interim, brief_shuffles, id_of, packed, settled, text_of
 from marketlens.llm.words import mix, text_blocks
 
 GRAM = 64
@@ -308,21 +308,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """Remove every byte that lies in a string of ``length`` bytes found anywhere else, in any document.
-
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the
-    remaining bytes; a character may lose some of its own).  Strings do not
-    cross documents; overlapping ones count, and all copies go.  Missing texts
-    are empty, shorter texts stay as they are.  Repeated rows are copies of
-    each other.  Anchors with more than ``group_bytes`` of different fragments
-    are resolved by counting hashes of their strings, so no task holds them all.
-    """
-    rows = packed(docs).select(
-        F.col("doc.doc_id").cast("long").alias("doc_id"), id_of().alias("ident"), F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text")
-    )
-    distinct = rows.select("ident", "text_hash", "text")
-    found = Interim(distinct.mapInArrow(_find_anchors(length), ANCHORS), "anchors")
+def _repeated_spans(texts: DataFrame, length: int, group_bytes: int) -> DataFrame:
+    """Where strings that occur more than once lie in each text; a span may reach past the text's end."""
+    found = Interim(texts.mapInArrow(_find_anchors(length), ANCHORS), "anchors")
     key = ["anchor", "fragment"]
     # Any one of equal fragments stands for all; its three columns come from the same row.
     one = [F.first(name).alias(name) for name in ("ident", "text_hash", "place")]
@@ -340,7 +328,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_
         .groupBy("ident", "text_hash")
         .agg(F.collect_list(F.struct("anchor", "place", "copies")).alias("wanted"))
     )
-    bodies = distinct.join(wanted.hint("shuffle_hash"), ["ident", "text_hash"]).mapInArrow(_cut_fragments(length), FRAGMENTS)
+    bodies = texts.join(wanted.hint("shuffle_hash"), ["ident", "text_hash"]).mapInArrow(_cut_fragments(length), FRAGMENTS)
     bodies = settled(bodies, "fragment-texts")
     fragments.drop()
 
@@ -361,8 +349,25 @@ def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_
         "ident", "text_hash", "first", (F.col("first") + length).alias("last")
     )
 
-    spans = settled(whole.unionByName(shared).unionByName(counted), "repeated-spans")
-    spans = spans.distinct().groupBy("ident", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return whole.unionByName(settled(shared.unionByName(counted), "shared-spans"))
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Remove every byte that lies in a string of ``length`` bytes found anywhere else, in any document.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the
+    remaining bytes; a character may lose some of its own).  Strings do not
+    cross documents; overlapping ones count, and all copies go.  Missing texts
+    are empty, shorter texts stay as they are.  Repeated rows are copies of
+    each other.  Anchors with more than ``group_bytes`` of different fragments
+    are resolved by counting hashes of their strings, so no task holds them all.
+    """
+    rows = packed(docs).select(
+        F.col("doc.doc_id").cast("long").alias("doc_id"), id_of().alias("ident"), F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text")
+    )
+    with brief_shuffles(docs.sparkSession):
+        spans = _repeated_spans(rows.select("ident", "text_hash", "text"), length, group_bytes)
+    spans = spans.groupBy("ident", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     return (
         rows.join(spans.hint("shuffle_hash"), ["ident", "text_hash"], "left")
         .select("doc_id", "text", "spans")
