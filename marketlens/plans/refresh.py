@@ -158,23 +158,31 @@ def shown_content(parsed: DataFrame, current: DataFrame, months: list[str]) -> D
     )
 
 
-def refreshed_workbooks(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
-    """Deliver every workbook as one finished document and report what it shows.
+def finish_workbooks(workbooks: DataFrame, entries: DataFrame, run: ReportRun, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns and the finished ``xml`` of every workbook.
 
     A finished document has this month's source identifiers, the latest months
-    in its filters and the new origin on its monthly axes.  ``documents`` below
-    ``out`` holds one for each workbook, ``rejected`` lists those that are not
-    well-formed.  The report is read from the finished documents.
+    in its filters and the new origin on its monthly axes.
     """
-    path = out or job_dir(spark, "refreshed_workbooks")
     ctx = periods.report_context(run.stamp)
-    months = [periods.ym(m) for m in ctx.last_months]
-    template, current = cat.split_catalogs(scan_table(spark, root, "catalog_entries"))
-    rules = doc.rule_arrays(cat.change_map(template, current))
-    workbooks = scan_table(spark, root, "workbooks")
+    rules = doc.rule_arrays(cat.change_map(*cat.split_catalogs(entries)))
     bound = doc.replace_all(workbooks.join(rules, F.col("path") == F.col("twb_file"), "left"))
-    planned = doc.plan_changes(bound, months, ctx.axis_origin_text, keep=("workbook_id", "project", "path"))
-    write_table(doc.finish_documents(planned).select("workbook_id", "project", "path", "xml"), f"{path}/documents")
-    finished = doc.parse_workbooks(spark.read.parquet(f"{path}/documents"), keep=("workbook_id", "project", "path"))
-    write_table(finished.where(~F.col("well_formed")).select("workbook_id", "project", "path"), f"{path}/rejected")
-    return shown_content(doc.well_formed_only(finished), current, months)
+    planned = doc.plan_changes(bound, [periods.ym(m) for m in ctx.last_months], ctx.axis_origin_text, keep=keep)
+    return doc.finish_documents(planned).select(*keep, "xml")
+
+
+def refreshed_workbooks(spark: SparkSession, root: str, run: ReportRun = CURRENT_RUN, out: str | None = None) -> DataFrame:
+    """Deliver every workbook as one finished document and report what it shows.
+
+    ``documents`` below ``out`` holds one for each workbook, ``rejected`` lists
+    those that are not well-formed.  The report is read from the finished
+    documents.
+    """
+    path = out or job_dir(spark, "refreshed_workbooks")
+    months = [periods.ym(m) for m in periods.report_context(run.stamp).last_months]
+    entries = scan_table(spark, root, "catalog_entries")
+    keep = ("workbook_id", "project", "path")
+    write_table(finish_workbooks(scan_table(spark, root, "workbooks"), entries, run, keep), f"{path}/documents")
+    finished = doc.parse_workbooks(spark.read.parquet(f"{path}/documents"), keep=keep)
+    write_table(finished.where(~F.col("well_formed")).select(*keep), f"{path}/rejected")
+    return shown_content(doc.well_formed_only(finished), cat.split_catalogs(entries)[1], months)

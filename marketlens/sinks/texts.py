@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 ARROW_TYPES = {"date": pa.date32(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 
 
-def _place(store: fs.FileSystem, path: str, write: Callable[[str], None]) -> None:
+def place_file(store: fs.FileSystem, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new file, then put it at ``path``: a second attempt of a task replaces whole files only."""
     folder = posixpath.dirname(path)
     store.create_dir(folder, recursive=True)
@@ -40,7 +40,7 @@ def write_texts(files: DataFrame, folder: str) -> int:
                     with store.open_output_stream(path) as out:
                         out.write(content.encode())
 
-                _place(store, f"{root}/{target}", fill)
+                place_file(store, f"{root}/{target}", fill)
             yield pa.record_batch([batch["target"]], ["target"])
 
     return files.select("target", "content").mapInArrow(write, "target string").count()
@@ -86,7 +86,7 @@ def write_typed_files(files: DataFrame, folder: str) -> DataFrame:
                 columns = list(zip_longest(*records[1:], fillvalue=""))[: len(names)]
                 columns += [("",) * (len(records) - 1)] * (len(names) - len(columns))
                 table = pa.table([typed_column(list(c), t) for c, t in zip(columns, types)], usable_names(names))
-                _place(store, f"{root}/{target}", lambda path, table=table: pq.write_table(table, path, filesystem=store))
+                place_file(store, f"{root}/{target}", lambda path, table=table: pq.write_table(table, path, filesystem=store))
                 counts.append(pq.read_metadata(f"{root}/{target}", filesystem=store).num_rows)
             yield pa.record_batch([batch["target"], pa.array(counts, pa.int64())], ["target", "rows"])
 
