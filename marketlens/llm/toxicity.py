@@ -1,7 +1,8 @@
 """Toxicity scores from a small recurrent network over overlapping windows of words.
 
-Each word enters as a word vector and as the mean vector of its letter groups,
-so that invented or inflected words are recognised by their parts.  A
+Each word enters as a word vector, as the vectors of its letter groups and as
+those of its single letters in their places.  So invented or inflected words
+are recognised by their parts, and words with a changed letter by the rest.  A
 bidirectional gated recurrent layer reads windows of words, attention pools its
 states, and the most toxic window decides about the document.  The network is
 trained with numpy on a bounded sample of labelled documents; scoring is a pass
@@ -11,17 +12,18 @@ over the documents without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import letters_of, text_blocks, word_hashes
+from marketlens.llm.words import LOWER, letters_of, text_blocks, word_hashes
 
 WINDOW, STRIDE = 32, 16
 BUCKETS, INPUTS, STATE = 1 << 20, 8, 8
+PLACES = 12
 SCORE_BLOCK = 1 << 20
 
 
@@ -31,14 +33,30 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a block of texts: a bucket for each word, the buckets of its letter groups, and where texts end."""
+    """Words of a block of texts: a bucket for each word, those of its letter groups, its placed letters, and where texts end."""
 
     words: np.ndarray
     groups: np.ndarray
     group_ends: np.ndarray
+    letters: np.ndarray
+    letter_ends: np.ndarray
     text_ends: np.ndarray
 
 
+def placed_letters(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each byte of each word and its place, and where the words end.
+
+    Places count from the nearer end of the word, so that a letter put in or
+    left out moves only those between it and the middle.
+    """
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    place = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
+    letter = data[place + np.repeat(starts, lengths)]
+    rest = np.repeat(lengths, lengths) - 1 - place
+    near = np.where(place <= rest, np.minimum(place, PLACES - 1), PLACES + np.minimum(rest, PLACES - 1))
+    return (near * 256 + letter).astype(np.int32), ends
+
+
 def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Letter groups are five bytes of a word with a blank on either side."""
     hashes, ends = word_hashes(data, offsets)
@@ -48,14 +66,15 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     place = np.arange(group_ends[-1]) - np.repeat(group_ends[:-1], count)
     at = np.repeat(starts, count) + place
     rest = np.repeat(lengths, count) - place
-    data = np.where((data >= 65) & (data <= 90), data + 32, data)
+    data = LOWER[data]
     code = np.where(place == 0, 32, data[at - 1]).astype(np.uint32)
     for step in range(4):
         letter = data[np.minimum(at + step, len(data) - 1)]
         code = code * np.uint32(0x01000193) + np.where(rest > step, letter, 32).astype(np.uint32)
     code = (code ^ (code >> np.uint32(15))) * np.uint32(0x85EBCA6B)
     shift = 32 - BUCKETS.bit_length() + 1
-    return Words((hashes >> np.uint64(32 + shift)).astype(np.int32), (code >> np.uint32(shift)).astype(np.int32), group_ends, ends)
+    groups = (code >> np.uint32(shift)).astype(np.int32)
+    return Words((hashes >> np.uint64(32 + shift)).astype(np.int32), groups, group_ends, *placed_letters(data, starts, lengths), ends)
 
 
 def window_starts(text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,9 +101,9 @@ def joined(parts: list[Words]) -> Words:
     """The words of several blocks as one."""
     ends = {
         kind: np.concatenate([[0], np.cumsum(np.concatenate([np.diff(getattr(part, kind)) for part in parts]))])
-        for kind in ("group_ends", "text_ends")
+        for kind in ("group_ends", "letter_ends", "text_ends")
     }
-    return Words(np.concatenate([p.words for p in parts]), np.concatenate([p.groups for p in parts]), **ends)
+    return Words(**{kind: np.concatenate([getattr(part, kind) for part in parts]) for kind in ("words", "groups", "letters")}, **ends)
 
 
 @dataclass
@@ -101,21 +120,27 @@ class Network:
     def fresh(cls, parts: list[Words], seed: int, texts: int = 3) -> Network:
         random = np.random.default_rng(seed)
         words, groups = (vocabulary(parts, kind, texts) for kind in ("words", "groups"))
-        shapes = {"word": (words.max() + 1, INPUTS), "group": (groups.max() + 1, INPUTS), "attend": (2 * STATE,), "out": (2 * STATE,), "bias": (1,)}
+        shapes = {"word": (words.max() + 1, INPUTS), "group": (groups.max() + 1, INPUTS), "letter": (2 * PLACES * 256, INPUTS)}
+        shapes |= {"attend": (2 * STATE,), "out": (2 * STATE,), "bias": (1,)}
         for side in ("ahead", "back"):
-            shapes |= {f"{side}_in": (2 * INPUTS, 3 * STATE), f"{side}_state": (STATE, 3 * STATE), f"{side}_bias": (3 * STATE,)}
-        scale = {"word": 0.1, "group": 0.1, "bias": 0, "ahead_bias": 0, "back_bias": 0}
+            shapes |= {f"{side}_in": (3 * INPUTS, 3 * STATE), f"{side}_state": (STATE, 3 * STATE), f"{side}_bias": (3 * STATE,)}
+        scale = {"word": 0.1, "group": 0.1, "letter": 0.1, "bias": 0, "ahead_bias": 0, "back_bias": 0}
         weights = {k: (random.standard_normal(s) * scale.get(k, 0.35)).astype(np.float32) for k, s in shapes.items()}
         return cls(weights, words, groups)
 
+    def parts(self, words: Words) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """For the vectors that a word has several of: which ones, and where each word's end."""
+        return {"group": (self.groups[words.groups], words.group_ends), "letter": (words.letters, words.letter_ends)}
+
     def inputs(self, words: Words) -> np.ndarray:
-        """The two vectors of each word, side by side; without any word, one row of zeros."""
-        out = np.zeros((max(1, len(words.words)), 2 * INPUTS), np.float32)
+        """The three vectors of each word, side by side; without any word, one row of zeros."""
+        out = np.zeros((max(1, len(words.words)), 3 * INPUTS), np.float32)
         out[: len(words.words), :INPUTS] = self.weights["word"][self.words[words.words]]
-        count = np.diff(words.group_ends)
-        if len(filled := np.flatnonzero(count)):
-            sums = np.add.reduceat(self.weights["group"][self.groups[words.groups]], words.group_ends[filled])
-            out[filled, INPUTS:] = sums / np.sqrt(count[filled, None]).astype(np.float32)
+        for i, (kind, (keys, ends)) in enumerate(self.parts(words).items(), 1):
+            count = np.diff(ends)
+            if len(filled := np.flatnonzero(count)):
+                sums = np.add.reduceat(self.weights[kind][keys], ends[filled])
+                out[filled, i * INPUTS : (i + 1) * INPUTS] = sums / np.sqrt(count[filled, None]).astype(np.float32)
         return out
 
     def states(self, side: str, gates: np.ndarray, at: np.ndarray, mask: np.ndarray, keep: list | None) -> np.ndarray:
@@ -187,10 +212,11 @@ class Network:
                 d_gates[keep["at"][real, t]] = given[real]  # no two windows share a word here
             grad |= {f"{side}_state": d_recur, f"{side}_in": inputs.T @ d_gates, f"{side}_bias": d_gates.sum(axis=0)}
             d_inputs += d_gates @ w[f"{side}_in"].T
-        count = np.diff(words.group_ends)
         grad["word"] = _summed(self.words[words.words], d_inputs[: len(words.words), :INPUTS], len(w["word"]))
-        spread = d_inputs[: len(count), INPUTS:] / np.sqrt(np.maximum(count, 1))[:, None]
-        grad["group"] = _summed(self.groups[words.groups], np.repeat(spread, count, axis=0), len(w["group"]))
+        for i, (kind, (keys, ends)) in enumerate(self.parts(words).items(), 1):
+            count = np.diff(ends)
+            spread = d_inputs[: len(count), i * INPUTS : (i + 1) * INPUTS] / np.sqrt(np.maximum(count, 1))[:, None]
+            grad[kind] = _summed(keys, np.repeat(spread, count, axis=0), len(w[kind]))
         return grad
 
     def read(self, words: Words) -> np.ndarray:
@@ -226,10 +252,26 @@ def _take(words: Words, start: np.ndarray, size: np.ndarray) -> tuple[Words, np.
     """The words of some windows alone, window after window, and where each starts."""
     first = np.cumsum(size) - size
     at = np.repeat(start - first, size) + np.arange(size.sum())
-    count = np.diff(words.group_ends)[at]
-    ends = np.concatenate([[0], np.cumsum(count)])
-    groups = words.groups[np.repeat(words.group_ends[at] - ends[:-1], count) + np.arange(ends[-1])]
-    return Words(words.words[at], groups, ends, np.array([0, len(at)])), first
+    parts = []
+    for values, all_ends in ((words.groups, words.group_ends), (words.letters, words.letter_ends)):
+        count = np.diff(all_ends)[at]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        parts += [values[np.repeat(all_ends[at] - ends[:-1], count) + np.arange(ends[-1])], ends]
+    return Words(words.words[at], *parts, np.array([0, len(at)])), first
+
+
+def disguised(words: Words, network: Network, random: np.random.Generator, share: float = 0.3) -> Words:
+    """The words with one letter changed in a ``share`` of them, which makes those and most of their groups unknown."""
+    changed = random.random(len(words.words)) < share
+    lost = np.repeat(changed, np.diff(words.group_ends)) & (random.random(len(words.groups)) < 0.8)
+    sizes = np.diff(words.letter_ends)[changed]
+    at = words.letter_ends[:-1][changed] + (random.random(len(sizes)) * sizes).astype(np.int64)
+    letters = words.letters.copy()
+    letters[at] += random.integers(33, 127, len(at), np.int32) - letters[at] % 256
+    return replace(
+        words, words=np.where(changed, network.words.argmin(), words.words),
+        groups=np.where(lost, network.groups.argmin(), words.groups), letters=letters,
+    )
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.05, seed: int = 7) -> Network:
@@ -237,6 +279,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 25
 
     A toxic text has harmless windows too.  So after a first round on all
     windows, a toxic text is represented by the worse half of its windows.
+    Some words are disguised while it learns, so that it heeds their letters.
     """
     texts, labels = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.append(labels, 0)
     parts = [read_words(data, offsets) for _, _, data, offsets in text_blocks(texts, SCORE_BLOCK)]
@@ -257,7 +300,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 600, batch: int = 25
             toxic = every[order[place < np.repeat((count + 1) // 2, count)]]
         chosen = np.concatenate([random.choice(toxic, batch // 4), random.choice(clean, batch - batch // 4)])
         part, first = _take(words, start[chosen], size[chosen])
-        grads = network.gradients(part, first, size[chosen], label[chosen], np.ones(batch, np.float32))
+        grads = network.gradients(disguised(part, network, random), first, size[chosen], label[chosen], np.ones(batch, np.float32))
         for k, grad in grads.items():
             squares[k] += grad * grad
             network.weights[k] -= np.float32(rate) * grad / np.sqrt(squares[k])

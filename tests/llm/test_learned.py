@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from marketlens.llm.components import component_labels
 from marketlens.llm.quotes import conversations_from_quotes
-from marketlens.llm.toxicity import fit_toxicity, toxicity_scores, without_toxic
+from marketlens.llm.toxicity import Network, fit_toxicity, joined, read_words, sigmoid, toxicity_scores, train, window_starts, without_toxic
+from marketlens.llm.words import text_blocks
 from tests.llm.rows import frame, sentence
 
 
@@ -32,6 +34,41 @@ def test_toxic_documents_are_told_apart(spark):
     assert toxicity_scores(docs.limit(0), network).isEmpty()
 
 
+def test_gradients_agree_with_small_steps():
+    """A small step along each gradient changes the loss as much as the gradient says."""
+    rng = random.Random(8)
+    texts = pa.array([sentence(rng, n) for n in (1, 5, 20, 32)] + ["a bc ü " * 3])
+    words = joined([read_words(data, offsets) for _, _, data, offsets in text_blocks(texts, 64)])
+    network = Network.fresh([words], seed=3, texts=1)
+    start, size, _ = window_starts(words.text_ends)
+    label, weight = np.array([1, 0, 1, 0, 1], np.float32), np.array([1, 2, 1, 1, 3], np.float32)
+
+    def loss():
+        chance = sigmoid(network.logits(network.gates(network.inputs(words)), start, size).astype(np.float64))
+        return -(weight * np.log(np.where(label == 1, chance, 1 - chance))).mean()
+
+    for name, grad in network.gradients(words, start, size, label, weight).items():
+        length, before = np.sqrt((grad.astype(np.float64) ** 2).sum()), network.weights[name]
+        sides = []
+        for step in (0.01, -0.01):
+            network.weights[name] = (before + step * grad / length).astype(np.float32)
+            sides.append(loss())
+        network.weights[name] = before
+        assert abs((sides[0] - sides[1]) / 0.02 - length) < 0.01 * length + 1e-4, name
+
+
+def test_words_with_a_changed_letter_are_recognised():
+    """The rude words are invented for the test."""
+    rng = random.Random(6)
+    rude = ["blorgface", "zumpfkopf", "quaxel"]
+    texts = [sentence(rng, 40) + (" " + rng.choice(rude)) * (i % 3 == 0) + " " + sentence(rng, 10) for i in range(900)]
+    network = train(pa.array(texts), np.array([int(i % 3 == 0) for i in range(900)]))
+    changed = ["bl0rgface", "blorgfacce", "zumpfk*pf", "qu@xel"]
+    cases = [f"{sentence(rng, 20)} {word} {sentence(rng, 20)}" for word in changed * 10] + [sentence(rng, 41) for _ in range(40)]
+    scores = np.concatenate([network.scores(data, offsets) for _, _, data, offsets in text_blocks(pa.array(cases))])
+    assert (scores[:40] >= 0.7).sum() >= 30 and (scores[40:] >= 0.7).sum() <= 2
+
+
 def test_conversations_follow_quotes(spark):
     """The messages are made up for the test."""
     rows = [
