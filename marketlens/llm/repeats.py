@@ -310,7 +310,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated_spans(texts: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """Where strings that occur more than once lie in each text; a span may reach past the text's end."""
-    found = Interim(texts.mapInArrow(_find_anchors(length), ANCHORS), "anchors")
+    every = Interim(texts.mapInArrow(_find_anchors(length), ANCHORS), "anchors")
+    # Most anchors occur once; what lies around them repeats nowhere.
+    again = settled(every.rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    found = Interim(every.rows.join(again.hint("merge"), "anchor", "left_semi").select(every.rows.columns), "shared-anchors")
+    every.drop()
     key = ["anchor", "fragment"]
     # Any one of equal fragments stands for all; its three columns come from the same row.
     one = [F.first(name).alias(name) for name in ("ident", "text_hash", "place")]
