@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import stream_session
 from marketlens.streaming import changelog
 
 STAR_COLUMNS = ("one", "two", "three", "four", "five")
@@ -39,7 +40,7 @@ def rating_totals(stream: DataFrame) -> DataFrame:
 def read_arrivals(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     """Parquet files under ``source`` as a stream, oldest file first."""
     return (
-        spark.readStream.schema(schema)
+        stream_session(spark).readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(source)
