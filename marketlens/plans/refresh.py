@@ -102,6 +102,9 @@ def refresh_sources(
     )
     write_table(planned if dry_run else doc.finish_documents(planned), f"{base}/{'planned' if dry_run else 'documents'}")
     documents = spark.read.parquet(f"{base}/{'planned' if dry_run else 'documents'}")
+    if not dry_run:
+        rolled = F.exists("filters", lambda f: f["changed"]) | F.exists("axes", lambda a: a["changed"])
+        write_table(documents.where(rolled).select("workbook_id", "path", "xml"), f"{base}/rolled/documents")
     filters = documents.select("project", F.explode("filters"))
     axes = documents.select("project", F.explode("axes").alias("axis")).where("axis.changed")
 
