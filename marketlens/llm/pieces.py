@@ -11,8 +11,8 @@ then recovered from the end backwards.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,7 +23,31 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 NEVER = 1 << 60
-CACHE_BYTES = 250 << 20
+RECENT_BYTES = 32 << 20
+RECENT_PAIRS = 1 << 17
+
+
+class RecentWords:
+    """The ids of words met lately, so that frequent words are encoded once and rare ones are forgotten.
+
+    Words are held in two parts.  When the newer one is full it takes the place
+    of the older, whose words are gone unless they were met again meanwhile.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], before: str = ""):
+        self.encode, self.before = encode, before
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+
+    def ids(self, words: list[str]) -> bytes:
+        for word in set(words).difference(self.newer):
+            self.newer[word] = self.older.get(word) or self.encode(self.before + word)
+            self.held += len(word) + 150
+        ids = b"".join(map(self.newer.__getitem__, words))
+        if self.held > RECENT_BYTES:
+            self.newer, self.older, self.held = {}, self.newer, 0
+        return ids
 
 
 class PieceTable:
@@ -48,11 +72,10 @@ class PieceTable:
         self.automaton.make_automaton()
         letters = "".join(re.escape(piece) for piece in self.ids if len(piece) == 1)
         self.unknown = re.compile(f"([^{letters}]+)")
-        self.pair_fits = cache(self._pair_fits)
+        self.pair_fits = lru_cache(RECENT_PAIRS)(self._pair_fits)
         self.raw = [np.array([i], "<u4").tobytes() for i in range(size)]
-        self.spaced: dict[str, bytes] = {}
-        self.plain: dict[str, bytes] = {}
-        self.held = 0
+        self.spaced = RecentWords(self._encode_unit, SPACE)
+        self.plain = RecentWords(self._encode_unit)
 
     def _add(self, piece: str) -> None:
         number = self.ids[piece]
@@ -127,32 +150,24 @@ class PieceTable:
             )
         return ids
 
-    def _encode_words(self, words: list[str], known: dict[str, bytes], before: str) -> bytes:
-        for word in set(words).difference(known):
-            known[word] = self._encode_unit(before + word)
-            self.held += len(word) + 150
-        return b"".join(map(known.__getitem__, words))
-
     def encode(self, text: str) -> bytes:
         """The ids of a text, 32-bit little-endian, between the begin and end ids.
 
         Pieces hold white space only in front and no line break, so words are
-        encoded one by one, each distinct word once.
+        encoded one by one, those met lately only once.
         """
-        if self.held > CACHE_BYTES:
-            self.spaced, self.plain, self.held = {}, {}, 0
         out = [self.raw[self.model.bos_id()]]
         if text:
             for i, line in enumerate((" " + text.replace(SPACE, " ")).split("\n")):
                 if i:
-                    out.append(self._encode_words(["\n"], self.plain, ""))
+                    out.append(self.plain.ids(["\n"]))
                 if "  " in line or line.endswith(" "):
                     runs = re.findall(" +[^ ]*|[^ ]+", line)
-                    out.append(self._encode_words([run.replace(" ", SPACE) for run in runs], self.plain, ""))
+                    out.append(self.plain.ids([run.replace(" ", SPACE) for run in runs]))
                 else:
                     first, *words = line.split(" ")
-                    out.append(self._encode_words([first] if first else [], self.plain, ""))
-                    out.append(self._encode_words(words, self.spaced, SPACE))
+                    out.append(self.plain.ids([first] if first else []))
+                    out.append(self.spaced.ids(words))
         out.append(self.raw[self.model.eos_id()])
         return b"".join(out)
 

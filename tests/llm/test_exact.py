@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_copies
+from marketlens.llm import pieces
 from marketlens.llm.leaks import leaked_items, without_leaks
 from marketlens.llm.line_runs import drop_repeated_lines
 from marketlens.llm.near_duplicates import BLOCK_ROWS, _open_blocks, near_duplicate_groups
@@ -227,6 +229,23 @@ def test_pieces_equal_the_library(spark):
     assert counted(found) == counted(expected)
 
 
+def test_piece_encoding_forgets_rare_words(monkeypatch):
+    """One text of many made-up words needs no more memory than the words met lately."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(pieces, "RECENT_BYTES", 20_000, raising=False)
+    table = pieces.PieceTable(path)
+    text = "\n".join(f"the w{n} of  x{n} and the rest" for n in range(5000))
+    tracemalloc.start()
+    ids = table.encode(text)
+    expected = table.model.encode(text, add_bos=True, add_eos=True)
+    assert ids == np.array(expected, "<u4").tobytes()
+    del ids, expected
+    table.pair_fits.cache_clear()
+    held = sum(trace.size for trace in tracemalloc.take_snapshot().filter_traces([tracemalloc.Filter(True, pieces.__file__)]).traces)
+    tracemalloc.stop()
+    assert held < 1 << 20
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(n, v) for n, v in enumerate((rng.standard_normal((700, 12)) + rng.integers(-2, 3, (700, 1))).tolist())]
